@@ -360,3 +360,35 @@ SELECT count(*) AS rows, avg(duration_min) AS mean_label,
        avg(abs(duration_min - (SELECT avg(duration_min) FROM l))) AS mae
 FROM l
 """
+
+
+# ---------------------------------------------------------------------------
+# Model reports
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each of the nine model inputs in the duration tree trained on the train part.
+
+    The importances are the fitted tree's own summary (one value per input,
+    summing to 1), ranked from most to least important.
+    """
+    features = _train_features(spark, tables_dir)
+    usable = usable_rows(features).withColumn("part", split_part("id"))
+    model = fit_model(usable.where(F.col("part") == "train"))
+    weights = model.stages[-1].featureImportances.toArray().tolist()
+    ranked = sorted(zip(MODEL_INPUTS, weights), key=lambda r: (-r[1], r[0]))
+    rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(ranked)]
+    return spark.createDataFrame(rows, "rank int, model_input string, importance double")
+
+
+def error_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error of the duration tree per pickup hour: where in the day the model is weakest."""
+    features = _train_features(spark, tables_dir)
+    usable = usable_rows(features).withColumn("part", split_part("id"))
+    model = fit_model(usable.where(F.col("part") == "train"))
+    scored = score(model, usable.where(F.col("part") == "test"))
+    return scored.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae"),
+        F.avg(LABEL).alias("mean_minutes"),
+    )

@@ -230,6 +230,23 @@ def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_demand_by_cell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed-trip pickups and mean clean duration per level-6 cell, day of week and hour.
+
+    A dispatch view of the week: where and when trips start, and how long the
+    plausible ones last. Rows without a cell or time are left out.
+    """
+    typed = _typed(spark, tables_dir)
+    tagged = with_cells(typed, "pickup_lat", "pickup_lon", {"pickup_cell_6": 6})
+    ok = (F.col("trip_duration") > MIN_TRIP_SECONDS) & (F.col("trip_duration") < MAX_TRIP_SECONDS)
+    return (
+        tagged.where(F.col("pickup_cell_6").isNotNull() & F.col("pickup_datetime").isNotNull())
+        .groupBy("pickup_cell_6", F.dayofweek("pickup_datetime").alias("day_of_week"),
+                 F.hour("pickup_datetime").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg(F.when(ok, F.col("trip_duration"))).alias("mean_duration"))
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the same results
 
