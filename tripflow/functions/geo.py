@@ -176,29 +176,32 @@ def _check_level(level: int) -> int:
 
 @functools.lru_cache(maxsize=None)
 def _cell_id_udf(level: int):
-    @F.pandas_udf(T.LongType())
     def cell_id(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        return pd.Series(point_cell_ids(lat.to_numpy(np.float64, na_value=np.nan),
-                                        lon.to_numpy(np.float64, na_value=np.nan), level))
+        ids = point_cell_ids(lat.to_numpy(np.float64, na_value=np.nan), lon.to_numpy(np.float64, na_value=np.nan),
+                             level)
+        return pd.Series(ids, dtype="Int64").mask(ids == 0)
 
-    return cell_id
+    # Declared non-deterministic only to keep the optimizer from copying the
+    # call into filters pushed below it (which would evaluate it twice).
+    return F.pandas_udf(cell_id, T.LongType()).asNondeterministic()
 
 
 @functools.lru_cache(maxsize=None)
 def _centre_distance_udf():
-    @F.pandas_udf(T.DoubleType())
     def centre_distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(centre_distance_km(a.to_numpy(np.int64), b.to_numpy(np.int64)))
+        ids_a = a.to_numpy(np.int64, na_value=0)
+        ids_b = b.to_numpy(np.int64, na_value=0)
+        km = centre_distance_km(ids_a, ids_b)
+        return pd.Series(km).mask(np.isnan(km))
 
-    return centre_distance
+    return F.pandas_udf(centre_distance, T.DoubleType()).asNondeterministic()
 
 
 def cell_id(lat: Column | str, lon: Column | str, level: int) -> Column:
     """The S2 cell id (bigint) of a point at ``level``; NULL for a missing or out-of-range point."""
     level = _check_level(level)
     lat, lon = F.col(lat) if isinstance(lat, str) else lat, F.col(lon) if isinstance(lon, str) else lon
-    ids = _cell_id_udf(level)(lat.cast("double"), lon.cast("double"))
-    return F.when(ids != 0, ids)
+    return _cell_id_udf(level)(lat.cast("double"), lon.cast("double"))
 
 
 def id_to_token(ids: Column) -> Column:
@@ -230,9 +233,7 @@ def cell_distance(token_a: Column | str, token_b: Column | str, decimals: int |
     The distance is narrowed to float and, unless ``decimals`` is None, rounded.
     NULL when a token is NULL or not a valid cell.
     """
-    a, b = token_to_id(token_a), token_to_id(token_b)
-    km = _centre_distance_udf()(F.coalesce(a, F.lit(0)), F.coalesce(b, F.lit(0)))
-    dist = F.when(a.isNotNull() & b.isNotNull() & ~F.isnan(km), km).cast("float")
+    dist = _centre_distance_udf()(token_to_id(token_a), token_to_id(token_b)).cast("float")
     return dist if decimals is None else F.round(dist, decimals)
 
 

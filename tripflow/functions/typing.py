@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
-# Optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Characters stripped from both ends of a text cell.
+WHITE_SPACE = " \t\n\r\f\u000b"
+DIGITS = "0123456789"
+# What is left of a yyyy-MM-dd HH:mm:ss text once its digits are removed.
+DEFAULT_TIMESTAMP_SEPARATORS = "-- ::"
 
 _INTEGRAL_TYPES = {"tinyint", "byte", "smallint", "short", "int", "integer", "bigint", "long"}
 _FRACTIONAL_TYPES = {"float", "real", "double"}
@@ -27,19 +28,27 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Text without leading and trailing white space."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_integer(c: Column | str, type_name: str = "int") -> Column:
-    """Integer when the stripped text is an optional sign and digits within range, else NULL."""
-    text = strip(c)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(type_name))
+    """Integer when the stripped text is an optional sign and digits within range, else NULL.
+
+    ``try_cast`` reads integers strictly (no fraction, exponent or other
+    digits) and gives NULL on overflow, whatever the session's ANSI setting.
+    """
+    return strip(c).try_cast(type_name)
 
 
 def parse_decimal(c: Column | str, type_name: str = "double") -> Column:
-    """Floating-point number when the stripped text is a plain decimal number, else NULL."""
+    """Floating-point number when the stripped text is a plain decimal number, else NULL.
+
+    Only signs, digits and points may appear, which rules out exponents,
+    ``NaN``, ``Infinity`` and type suffixes that a cast would accept; the
+    cast then rejects misplaced signs and points. No regular expression runs.
+    """
     text = strip(c)
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(type_name))
+    return F.when(F.translate(text, DIGITS + ".+-", "") == "", text.try_cast(type_name))
 
 
 def normalize_pattern(pattern: str) -> str:
@@ -63,13 +72,23 @@ def parse_timestamp(c: Column | str, pattern: str = DEFAULT_TIMESTAMP_PATTERN, s
     strict: fields must have the pattern's widths, and invalid dates give NULL.
     """
     text = strip(c) if strip_text else _col(c)
-    return F.try_to_timestamp(text, F.lit(normalize_pattern(pattern)))
+    pattern = normalize_pattern(pattern)
+    if pattern == DEFAULT_TIMESTAMP_PATTERN:
+        # fixed layout: check the separators' places, then let the cast check the calendar
+        layout = (
+            (F.length(text) == 19)
+            & (F.translate(text, DIGITS, "") == DEFAULT_TIMESTAMP_SEPARATORS)
+            & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+            & (F.substring(text, 11, 1) == " ") & (F.substring(text, 14, 1) == ":")
+            & (F.substring(text, 17, 1) == ":")
+        )
+        return F.when(layout, text.try_cast("timestamp"))
+    return F.try_to_timestamp(text, F.lit(pattern))
 
 
 def parse_date(c: Column | str, pattern: str = "yyyy-MM-dd", strip_text: bool = True) -> Column:
     """Date when the text matches ``pattern`` exactly and names a real date, else NULL."""
-    text = strip(c) if strip_text else _col(c)
-    return F.to_date(F.try_to_timestamp(text, F.lit(normalize_pattern(pattern))))
+    return F.to_date(parse_timestamp(c, pattern, strip_text))
 
 
 def split_type_spec(spec: str) -> tuple[str, str | None]:

@@ -49,6 +49,18 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as one unsplittable file is read by one task; spreading
+    it lets the per-row work after the scan use every core. A table of many
+    files already has enough partitions and is left as it is, so this costs
+    no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cores."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
