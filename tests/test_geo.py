@@ -54,8 +54,9 @@ def face_st(lat: float, lon: float):
     axis = (0 if a[0] > a[2] else 2) if a[0] > a[1] else (1 if a[1] > a[2] else 2)
     face = axis + (3 if p[axis] < 0 else 0)
     x, y, z = p
-    u, v = {0: (y / x, z / x), 1: (-x / y, z / y), 2: (-x / z, -y / z),
-            3: (z / x, y / x), 4: (z / y, -x / y), 5: (-y / z, -x / z)}[face]
+    uv_of = {0: lambda: (y / x, z / x), 1: lambda: (-x / y, z / y), 2: lambda: (-x / z, -y / z),
+             3: lambda: (z / x, y / x), 4: lambda: (z / y, -x / y), 5: lambda: (-y / z, -x / z)}
+    u, v = uv_of[face]()
 
     def st(w):
         return 0.5 * math.sqrt(1 + 3 * w) if w >= 0 else 1 - 0.5 * math.sqrt(1 - 3 * w)

@@ -58,6 +58,8 @@ def test_tree_leaves_are_label_means(spark, sf001):
 
 
 def test_forest_predictions_lie_within_the_labels(spark, sf001):
+    out = models.forest_regression(spark, sf001)
+    assert out.count() == models.assemble_features(spark, sf001).count()
     out = models.forest_regression(spark, sf001)
     bounds = out.agg(F.min(models.LABEL), F.max(models.LABEL), F.min("prediction"), F.max("prediction")).first()
     assert bounds[0] <= bounds[2] and bounds[3] <= bounds[1]

@@ -243,18 +243,21 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _fit_and_score_all(spark: SparkSession, tables_dir: str, family: str, depth: int,
                        trees: int | None) -> DataFrame:
     features = _train_features(spark, tables_dir)
-    rows = features.where(complete(features, RAW_INPUTS + [LABEL]))
-    model = fit_model(rows, family, depth, trees)
+    rows = features.where(complete(features, RAW_INPUTS))
+    model = fit_model(rows.where(F.col(LABEL).isNotNull()), family, depth, trees)
     return score(model, rows).select("id", LABEL, "prediction")
 
 
 def tree_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A depth-7 regression tree fitted on all complete training rows, scoring the same rows."""
+    """A depth-7 regression tree fitted on all complete labelled training rows, scoring every complete row."""
     return _fit_and_score_all(spark, tables_dir, "tree", TREE_DEPTH, None)
 
 
 def forest_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A seeded 40-tree, depth-5 random forest fitted on all complete training rows, scoring them."""
+    """A seeded 40-tree, depth-5 random forest fitted on all complete labelled training rows.
+
+    Every row with complete inputs is scored, labelled or not.
+    """
     return _fit_and_score_all(spark, tables_dir, "forest", FOREST_DEPTH, FOREST_TREES)
 
 
