@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of the completed-trip files, in file order.
@@ -55,10 +56,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as one unsplittable file is read by one task; spreading
     it lets the per-row work after the scan use every core. A table of many
     files already has enough partitions and is left as it is, so this costs
-    no shuffle at scale.
+    no shuffle at scale, and filters still reach its Parquet scan.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    # The always-true test on the partition id is not deterministic, so the
+    # optimizer keeps later filters (and the parsing they do) above it, on
+    # the spread partitions, instead of moving them back into the one scan task.
+    return df.repartition(target).where(F.spark_partition_id() >= 0)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
