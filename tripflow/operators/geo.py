@@ -31,6 +31,24 @@ class CellToken(Stage):
         )
 
 
+class CellTokens(Stage):
+    """Adds several cell tokens in one projection, so rows pass the cell kernels once.
+
+    ``cells`` lists (level, lat column, lon column, output column) entries.
+    """
+
+    cells = param("cells", "[level, lat column, lon column, output column] entries")
+
+    def __init__(self, cells: list[tuple[int, str, str, str]] | None = None):
+        super().__init__()
+        if cells is not None:
+            entries = [[int(_check_level(lv)), str(lat), str(lon), str(out)] for lv, lat, lon, out in cells]
+            self._set_and_validate(cells=entries)
+
+    def _apply(self, df: DataFrame) -> DataFrame:
+        return df.withColumns({out: cell_token(lat, lon, lv) for lv, lat, lon, out in self.getOrDefault(self.cells)})
+
+
 class CellDistance(Stage):
     """Adds the great-circle km between the centres of two cells given by tokens (float, rounded)."""
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tripflow.functions.geo import cell_distance
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns
 from tripflow.operators.features import AddMinutes, DurationUnits, RequestCount, TimeFeatures
-from tripflow.operators.geo import CellToken
+from tripflow.operators.geo import CellTokens
 from tripflow.operators.lookup import attach
 from tripflow.plans.pipe import Branch, chain, has_column
-from tripflow.plans.trips import COORDINATE_NAMES, typed_columns, with_cells
+from tripflow.plans.trips import COORDINATE_NAMES, typed_columns, with_end_cells
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.sinks import write_parquet
@@ -71,8 +71,8 @@ def distance_matrix_of(sources: list[DataFrame], level: int = MATRIX_LEVEL, name
     points = sources[0]
     for other in sources[1:]:
         points = points.union(other)
-    cells = with_cells(points, "pickup_lat", "pickup_lon", {names[0]: level})
-    cells = with_cells(cells, "dropoff_lat", "dropoff_lon", {names[1]: level})
+    cells = with_end_cells(points, [("pickup_lat", "pickup_lon", {names[0]: level}),
+                                    ("dropoff_lat", "dropoff_lon", {names[1]: level})])
     pairs = cells.select(*names).distinct()
     return pairs.withColumn("distance", cell_distance(names[0], names[1], decimals))
 
@@ -115,10 +115,12 @@ def preparation_stages(phase: str):
         SelectColumns(columns),
         RenameColumns(renames),
         CastColumns(types),
-        CellToken(COARSE_LEVEL, "pickup_lat", "pickup_lon", f"pickup_cell_{COARSE_LEVEL}"),
-        CellToken(COARSE_LEVEL, "dropoff_lat", "dropoff_lon", f"dropoff_cell_{COARSE_LEVEL}"),
-        CellToken(MATRIX_LEVEL, "pickup_lat", "pickup_lon", f"pickup_cell_{MATRIX_LEVEL}"),
-        CellToken(MATRIX_LEVEL, "dropoff_lat", "dropoff_lon", f"dropoff_cell_{MATRIX_LEVEL}"),
+        CellTokens([
+            (COARSE_LEVEL, "pickup_lat", "pickup_lon", f"pickup_cell_{COARSE_LEVEL}"),
+            (COARSE_LEVEL, "dropoff_lat", "dropoff_lon", f"dropoff_cell_{COARSE_LEVEL}"),
+            (MATRIX_LEVEL, "pickup_lat", "pickup_lon", f"pickup_cell_{MATRIX_LEVEL}"),
+            (MATRIX_LEVEL, "dropoff_lat", "dropoff_lon", f"dropoff_cell_{MATRIX_LEVEL}"),
+        ]),
     ])
 
 

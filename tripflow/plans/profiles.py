@@ -21,6 +21,7 @@ from tripflow.plans.trips import (
     typed_columns,
     typed_trips,
     with_cells,
+    with_end_cells,
 )
 from tripflow.session import use_utc
 from tripflow.sources.readers import TRIP_RECORD_COLUMNS, read_table
@@ -186,8 +187,8 @@ def pickup_demand_by_slot(spark: SparkSession, tables_dir: str, slot_size_min: i
 def route_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips and duration mean, min and max per directed route between level-6 cells of clean trips."""
     clean = cleaned(_typed(spark, tables_dir))
-    routes = with_cells(clean, "pickup_lat", "pickup_lon", {"pickup_cell_6": 6})
-    routes = with_cells(routes, "dropoff_lat", "dropoff_lon", {"dropoff_cell_6": 6})
+    routes = with_end_cells(clean, [("pickup_lat", "pickup_lon", {"pickup_cell_6": 6}),
+                                    ("dropoff_lat", "dropoff_lon", {"dropoff_cell_6": 6})])
     return (
         routes.where(F.col("pickup_cell_6").isNotNull() & F.col("dropoff_cell_6").isNotNull())
         .groupBy("pickup_cell_6", "dropoff_cell_6")

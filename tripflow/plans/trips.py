@@ -78,7 +78,17 @@ def _missing(typed: DataFrame) -> F.Column:
 
 def with_cells(df: DataFrame, lat: str, lon: str, levels: dict[str, int]) -> DataFrame:
     """Adds cell tokens of the point (lat, lon) at several levels, named by ``levels``."""
-    return df.withColumns({name: cell_token_of(lat, lon, level) for name, level in levels.items()})
+    return with_end_cells(df, [(lat, lon, levels)])
+
+
+def with_end_cells(df: DataFrame, points: list[tuple[str, str, dict[str, int]]]) -> DataFrame:
+    """Adds cell tokens of several points, each at several levels, in one projection.
+
+    One projection means one pass of the rows through the cell kernels,
+    however many tokens are added.
+    """
+    return df.withColumns({name: cell_token_of(lat, lon, level)
+                           for lat, lon, levels in points for name, level in levels.items()})
 
 
 def plausible(typed: DataFrame) -> DataFrame:
@@ -159,9 +169,9 @@ def cell_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level-14 cells of both ends of every completed trip."""
     use_utc(spark)
     typed = typed_trips(read_table(spark, tables_dir, "trip_records"))
-    return with_cells(typed, "pickup_lat", "pickup_lon", {"pickup_cell_14": 14}).transform(
-        lambda d: with_cells(d, "dropoff_lat", "dropoff_lon", {"dropoff_cell_14": 14})
-    ).select("id", "pickup_cell_14", "dropoff_cell_14")
+    cells = with_end_cells(typed, [("pickup_lat", "pickup_lon", {"pickup_cell_14": 14}),
+                                   ("dropoff_lat", "dropoff_lon", {"dropoff_cell_14": 14})])
+    return cells.select("id", "pickup_cell_14", "dropoff_cell_14")
 
 
 def cell_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,8 +179,8 @@ def cell_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     raw = read_table(spark, tables_dir, "trip_requests")
     typed = raw.select("id", *[typed_columns(raw)[c].alias(c) for c in COORDINATE_NAMES.values()])
-    cells = with_cells(typed, "pickup_lat", "pickup_lon", {"pickup_cell_14": 14})
-    cells = with_cells(cells, "dropoff_lat", "dropoff_lon", {"dropoff_cell_14": 14})
+    cells = with_end_cells(typed, [("pickup_lat", "pickup_lon", {"pickup_cell_14": 14}),
+                                   ("dropoff_lat", "dropoff_lon", {"dropoff_cell_14": 14})])
     return cells.select(
         "id", "pickup_cell_14", "dropoff_cell_14",
         cell_distance_of("pickup_cell_14", "dropoff_cell_14", 2).alias("distance"),
