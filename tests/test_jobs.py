@@ -222,7 +222,8 @@ def test_features_demand_law(spark, sf001):
     assert feats.count() == inputs.count()
     shifted = inputs.withColumn("t", F.timestamp_add("MINUTE", F.lit(-15), F.date_trunc("second", "pickup_datetime")))
     slot = F.concat_ws("|", F.to_date("t"), F.hour("t"), F.floor(F.minute("t") / 15))
-    brute = shifted.where("pickup_cell_6 IS NOT NULL AND t IS NOT NULL").groupBy("pickup_cell_6", slot.alias("s")).count()
+    known = shifted.where("pickup_cell_6 IS NOT NULL AND t IS NOT NULL")
+    brute = known.groupBy("pickup_cell_6", slot.alias("s")).count()
     keyed = shifted.withColumn("s", slot).join(brute, ["pickup_cell_6", "s"], "left").select("id", "count")
     mine = feats.select("id", "requests_pickup_cell")
     got = Counter((r.id, r.requests_pickup_cell) for r in mine.collect())

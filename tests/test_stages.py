@@ -1,4 +1,4 @@
-"""Table stages one by one, with the inputs and expectations of the original stage tests plus edge cases."""
+"""Table stages one by one, on small made-up inputs with their edge cases."""
 
 from __future__ import annotations
 
@@ -106,7 +106,8 @@ def test_sort_puts_nulls_first_and_spreads_ties(spark):
 
 @pytest.fixture
 def trips_and_cities(spark):
-    durations = spark.createDataFrame([(1, 100), (2, 200), (1, 300), (None, 50)], "trip_id bigint, trip_duration bigint")
+    durations = spark.createDataFrame([(1, 100), (2, 200), (1, 300), (None, 50)],
+                                      "trip_id bigint, trip_duration bigint")
     cities = spark.createDataFrame([(1, "London"), (2, "Paris"), (3, "Rome"), (None, "Nowhere")],
                                    "trip_id bigint, city string")
     return durations, cities

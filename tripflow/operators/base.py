@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 
 
@@ -33,21 +32,6 @@ class Stage(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         self._validate()
 
 
-class UnsavableStage(Transformer):
-    """A stage bound to live objects (a DataFrame, a callable) that cannot be written out."""
-
-    def write(self) -> MLWriter:
-        raise ValueError(
-            f"{type(self).__name__} holds a live DataFrame or function and cannot be saved; "
-            "bind the input by view name or path instead"
-        )
-
-    def save(self, path: str) -> None:
-        self.write()
-
-
 def param(name: str, doc: str, converter=TypeConverters.identity) -> Param:
     return Param(Params._dummy(), name, doc, typeConverter=converter)
 
-
-__all__ = ["Stage", "UnsavableStage", "param", "keyword_only"]

@@ -10,7 +10,6 @@ wrote and replaces its own folder whole on every run.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.functions.geo import cell_distance
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns

@@ -160,7 +160,8 @@ def pickup_counts_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     combined aggregation only one row per busy fine cell is left to process.
     """
     typed = _typed(spark, tables_dir)
-    fine = with_cells(typed.select("pickup_lat", "pickup_lon"), "pickup_lat", "pickup_lon", {"cell": max(PROJECT_LEVELS)})
+    points = typed.select("pickup_lat", "pickup_lon")
+    fine = with_cells(points, "pickup_lat", "pickup_lon", {"cell": max(PROJECT_LEVELS)})
     fine_counts = fine.where(F.col("cell").isNotNull()).groupBy("cell").agg(F.count(F.lit(1)).alias("trips"))
     per_level = fine_counts.select(
         F.explode(F.array(*[F.struct(F.lit(lv).alias("level"), parent_token("cell", lv).alias("cell"))

@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.functions.geo import cell_token
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns
@@ -356,7 +355,8 @@ CANDIDATES_BY_VENDOR_SQL = (
     "SELECT g.*, v.vendor_id FROM tuning_grid g CROSS JOIN (SELECT DISTINCT vendor_id FROM trip_records) v"
 )
 STACKED_POINTS_SQL = (
-    f"SELECT {', '.join(POINT_COLUMNS)} FROM trip_records UNION ALL SELECT {', '.join(POINT_COLUMNS)} FROM trip_requests"
+    f"SELECT {', '.join(POINT_COLUMNS)} FROM trip_records "
+    f"UNION ALL SELECT {', '.join(POINT_COLUMNS)} FROM trip_requests"
 )
 PICKUP_CALENDAR_SQL = f"""
 SELECT id, pickup_datetime, CAST(pickup_datetime AS DATE) AS pickup_date,

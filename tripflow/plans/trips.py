@@ -243,7 +243,9 @@ _TYPED_EXPRS_SQL = [
 TYPED_TRIPS_SQL = "SELECT id, " + ", ".join(f"{e} AS {n}" for n, e in _TYPED_EXPRS_SQL) + " FROM trip_records"
 
 # Pickup dates read by the exact pattern, without stripping.
-PICKUP_DATES_SQL = f"SELECT id, CAST({_ts_sql('pickup_datetime', strip=False)} AS DATE) AS pickup_date FROM trip_records"
+PICKUP_DATES_SQL = (
+    f"SELECT id, CAST({_ts_sql('pickup_datetime', strip=False)} AS DATE) AS pickup_date FROM trip_records"
+)
 
 # Pickup and dropoff times read by the exact pattern, without stripping.
 PICKUP_TIMESTAMPS_SQL = (
