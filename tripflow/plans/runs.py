@@ -24,9 +24,9 @@ def train_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     features = extract_features(spark, tables_dir, TRAIN, inputs)
     report = train_and_evaluate(features, job_dir(spark, tables_dir, "model"))
     return report.select(
-        F.lit(matrix.count()).alias("matrix_pairs"),
-        F.lit(inputs.count()).alias("input_rows"),
-        F.lit(features.count()).alias("feature_rows"),
+        F.lit(matrix.count()).cast("bigint").alias("matrix_pairs"),
+        F.lit(inputs.count()).cast("bigint").alias("input_rows"),
+        F.lit(features.count()).cast("bigint").alias("feature_rows"),
         "train_rows", "holdout_rows", "mae",
     )
 
