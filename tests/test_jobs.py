@@ -229,3 +229,37 @@ def test_features_demand_law(spark, sf001):
     got = Counter((r.id, r.requests_pickup_cell) for r in mine.collect())
     want = Counter((r.id, r["count"]) for r in keyed.collect())
     assert got == want
+
+
+def test_outcome_error_on_small_rows(spark):
+    # made-up predictions and outcomes: a re-sent request, a NULL prediction, an unmatched id,
+    # an unreadable duration and a corrected outcome
+    preds = spark.createDataFrame(
+        [("a", 10.0), ("a", 10.0), ("b", None), ("c", 4.0), ("d", 7.0)], "id string, prediction double")
+    rows = [("a", "2024-01-01 10:10:00", "600", "2024-01-01 11:00:00"),
+            ("a", "2024-01-01 10:10:00", "630", "2024-01-01 12:00:00"),
+            ("c", None, "NA", "2024-01-01 11:00:00"),
+            ("d", None, "90", "2024-01-01 11:00:00"),
+            ("e", None, "60", "2024-01-01 11:00:00")]
+    raw = spark.createDataFrame(rows, "id string, dropoff_datetime string, trip_duration string, recorded_at string")
+    raw = raw.withColumn("recorded_at", F.to_timestamp("recorded_at"))
+    current = outcomes.typed_outcomes(outcomes.merge_outcomes(None, raw))
+    got = outcomes.outcome_error(preds, current).first()
+    # a: |round(630 / 60) - 10| = |11 - 10| = 1; d: |round(90 / 60) - 7| = |2 - 7| = 5
+    assert (got.scored_requests, got.matched) == (3, 2) and got.mae == pytest.approx(3.0)
+
+
+def test_current_outcome_ties_and_repeats(spark):
+    # made-up recordings of one trip: same time, different texts, repeats and a NULL duration
+    rows = [("x", "2024-01-01 10:00:00", "500", "2024-01-02 00:00:00"),
+            ("x", "2024-01-01 10:05:00", "500", "2024-01-02 00:00:00"),
+            ("x", "2024-01-01 10:00:00", None, "2024-01-02 00:00:00"),
+            ("x", "2024-01-01 10:00:00", "400", "2024-01-01 00:00:00"),
+            ("x", "2024-01-01 10:00:00", "500", "2024-01-02 00:00:00")]
+    raw = spark.createDataFrame(rows, "id string, dropoff_datetime string, trip_duration string, recorded_at string")
+    raw = raw.withColumn("recorded_at", F.to_timestamp("recorded_at"))
+    once = outcomes.merge_outcomes(None, raw)
+    twice = outcomes.merge_outcomes(once, raw)
+    assert once.collect() == twice.collect()
+    row = outcomes.typed_outcomes(once).first()
+    assert row.duration_sec == 500 and row.dropoff_datetime.minute == 5

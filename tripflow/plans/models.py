@@ -154,12 +154,14 @@ def mean_absolute_error(scored: DataFrame, label: str = LABEL, prediction: str =
 # Jobs on training features
 
 
-def _train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_features(spark, tables_dir, "train")
+def _train_features(spark: SparkSession, tables_dir: str, scope: str) -> DataFrame:
+    """Training features rebuilt from the raw tables into the folder of job ``scope``."""
+    return extract_features(spark, tables_dir, "train", scope=scope)
 
 
-def _predict_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract_features(spark, tables_dir, "predict")
+def _predict_features(spark: SparkSession, tables_dir: str, scope: str) -> DataFrame:
+    """Prediction features rebuilt from the raw tables into the folder of job ``scope``."""
+    return extract_features(spark, tables_dir, "predict", scope=scope)
 
 
 def train_and_evaluate(features: DataFrame, model_path: str, seed: int = SEED) -> DataFrame:
@@ -181,7 +183,7 @@ def train_and_evaluate(features: DataFrame, model_path: str, seed: int = SEED) -
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out error of the duration tree trained on the training features; the model is saved."""
-    return train_and_evaluate(_train_features(spark, tables_dir), job_dir(spark, tables_dir, "model"))
+    return train_and_evaluate(_train_features(spark, tables_dir, "train_model"), job_dir(spark, tables_dir, "model"))
 
 
 def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
@@ -190,7 +192,7 @@ def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
     try:
         return PipelineModel.load(path)
     except Exception:
-        train_and_evaluate(_train_features(spark, tables_dir), path).collect()
+        train_and_evaluate(_train_features(spark, tables_dir, "model"), path).collect()
         return PipelineModel.load(path)
 
 
@@ -202,17 +204,17 @@ def predict_durations_of(model: PipelineModel, features: DataFrame, out_path: st
 def predict_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction features scored with the saved model, written for reporting."""
     model = load_or_train(spark, tables_dir)
-    features = _predict_features(spark, tables_dir)
+    features = _predict_features(spark, tables_dir, "predict_durations")
     return predict_durations_of(model, features, job_dir(spark, tables_dir, "predict/predictions"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a fitted model and of its copy saved and loaded back, side by side."""
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "model_roundtrip")
     usable = usable_rows(features).withColumn("part", split_part("id"))
     model = fit_model(usable.where(F.col("part") == "train"))
     reloaded = save_model(model, job_dir(spark, tables_dir, "roundtrip_model"))
-    rows = _predict_features(spark, tables_dir)
+    rows = _predict_features(spark, tables_dir, "model_roundtrip")
     rows = rows.where(complete(rows, RAW_INPUTS))
     first = score(model, rows, "first_prediction")
     both = score(reloaded, first, "reloaded_prediction")
@@ -221,7 +223,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pickup cell index of the training features: one row per cell plus one for NULL / unseen."""
-    features = _train_features(spark, tables_dir).select("pickup_cell_6")
+    features = _train_features(spark, tables_dir, "index_categories").select("pickup_cell_6")
     indexer = StringIndexer(inputCol="pickup_cell_6", outputCol="cell_index", handleInvalid="keep",
                             stringOrderType="frequencyDesc").fit(features)
     counts = features.where(F.col("pickup_cell_6").isNotNull()).groupBy("pickup_cell_6").agg(
@@ -233,7 +235,7 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine model inputs of each complete training row as an array of doubles."""
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "assemble_features")
     indexer = cell_indexer().fit(features)
     rows = indexer.transform(features.where(complete(features, RAW_INPUTS)))
     packed = assembler().transform(rows)
@@ -242,7 +244,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_score_all(spark: SparkSession, tables_dir: str, family: str, depth: int,
                        trees: int | None) -> DataFrame:
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, f"{family}_regression")
     rows = features.where(complete(features, RAW_INPUTS))
     model = fit_model(rows.where(F.col(LABEL).isNotNull()), family, depth, trees)
     return score(model, rows).select("id", LABEL, "prediction")
@@ -263,7 +265,7 @@ def forest_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of always predicting the mean label: the baseline a duration model must beat."""
-    labelled = _train_features(spark, tables_dir).where(F.col(LABEL).isNotNull()).select(LABEL)
+    labelled = _train_features(spark, tables_dir, "evaluate_mae").where(F.col(LABEL).isNotNull()).select(LABEL)
     mean = labelled.agg(F.avg(LABEL)).first()[0]
     mean_col = F.lit(mean).cast("double")
     # over no rows both the mean and the error come out NULL
@@ -310,7 +312,7 @@ CV_SCHEMA = "candidate_id bigint, fold int, fold_rows bigint, mae double"
 
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of every grid candidate on each of 3 seeded folds of the training part."""
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "cross_validate")
     train = usable_rows(features).where(split_part("id") == "train")
     grid = read_table(spark, tables_dir, "tuning_grid")
     errors = cross_validated_errors(train, _candidates(grid))
@@ -347,7 +349,7 @@ def select_best(spark: SparkSession, features: DataFrame, grid: DataFrame, model
 
 def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-candidate cross-validated error, the chosen candidate and its hold-out error."""
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "select_model")
     grid = read_table(spark, tables_dir, "tuning_grid")
     return select_best(spark, features, grid, job_dir(spark, tables_dir, "selected_model"),
                        job_dir(spark, tables_dir, "selection_metrics"))
@@ -375,7 +377,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     The importances are the fitted tree's own summary (one value per input,
     summing to 1), ranked from most to least important.
     """
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "feature_importance")
     usable = usable_rows(features).withColumn("part", split_part("id"))
     model = fit_model(usable.where(F.col("part") == "train"))
     weights = model.stages[-1].featureImportances.toArray().tolist()
@@ -386,7 +388,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def error_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out error of the duration tree per pickup hour: where in the day the model is weakest."""
-    features = _train_features(spark, tables_dir)
+    features = _train_features(spark, tables_dir, "error_by_hour")
     usable = usable_rows(features).withColumn("part", split_part("id"))
     model = fit_model(usable.where(F.col("part") == "train"))
     scored = score(model, usable.where(F.col("part") == "test"))

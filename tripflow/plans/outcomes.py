@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.temporal import duration_in
 from tripflow.functions.typing import parse_integer, parse_timestamp
-from tripflow.plans.models import predict_durations
+from tripflow.plans.models import load_or_train, predict_durations_of
+from tripflow.plans.preparation import extract_features
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.sinks import write_parquet
 
-OUTCOME_COLUMNS = ["id", "dropoff_datetime", "duration_sec", "recorded_at"]
-
 # The order deciding which recording of an id is current, most significant first.
 RECENCY_ORDER = ["recorded_at", "trip_duration", "dropoff_datetime"]
 
@@ -54,14 +53,19 @@ def merge_outcomes(current_raw: DataFrame | None, arriving: DataFrame) -> DataFr
     return latest_raw(rows)
 
 
-def latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current outcome per trip id, merged into the outcomes table folder and read back."""
+def current_outcomes(spark: SparkSession, tables_dir: str, folder: str = "outcomes/current") -> DataFrame:
+    """Merges all recorded outcomes into the outcomes table at ``folder`` and returns it typed."""
     use_utc(spark)
     merged = merge_outcomes(None, read_table(spark, tables_dir, "trip_outcomes"))
-    stored = write_parquet(merged, job_dir(spark, tables_dir, "outcomes/current"))
+    stored = write_parquet(merged, job_dir(spark, tables_dir, folder))
     return typed_outcomes(stored)
 
 
+def latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current outcome per trip id, merged into the outcomes table folder and read back."""
+    return current_outcomes(spark, tables_dir)
+
+
 def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
     """Scored request ids judged against their current recorded duration in whole minutes.
 
@@ -86,8 +90,10 @@ def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
 
 def outcome_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the scored requests against the durations recorded after the trips."""
-    predictions = predict_durations(spark, tables_dir)
-    return outcome_error(predictions, latest_outcomes(spark, tables_dir))
+    model = load_or_train(spark, tables_dir)
+    features = extract_features(spark, tables_dir, "predict", scope="outcome_mae")
+    predictions = predict_durations_of(model, features, job_dir(spark, tables_dir, "outcome_mae/predictions"))
+    return outcome_error(predictions, current_outcomes(spark, tables_dir, "outcome_mae/outcomes"))
 
 
 # DuckDB statement of the current outcome per id.

@@ -135,14 +135,24 @@ def prepared_inputs(raw: DataFrame, matrix: DataFrame, phase: str) -> DataFrame:
     return DropColumns([*COORDINATE_NAMES.values(), *pair]).transform(joined)
 
 
-def prepare_inputs(spark: SparkSession, tables_dir: str, phase: str, matrix: DataFrame | None = None) -> DataFrame:
-    """Writes the inputs of ``phase`` to their folder and returns a read of it."""
+def _scoped(scope: str | None, folder: str) -> str:
+    """Folder of a step, inside the calling job's own folder when it builds the step for itself."""
+    return f"{scope}/{folder}" if scope else folder
+
+
+def prepare_inputs(spark: SparkSession, tables_dir: str, phase: str, matrix: DataFrame | None = None,
+                   scope: str | None = None) -> DataFrame:
+    """Writes the inputs of ``phase`` to their folder and returns a read of it.
+
+    With ``scope`` the matrix and inputs go below that job's own folder, so
+    jobs that rebuild their inputs never replace each other's files.
+    """
     use_utc(spark)
     table = "trip_records" if _check_phase(phase) == TRAIN else "trip_requests"
     if matrix is None:
-        matrix = build_distance_matrix(spark, tables_dir)
+        matrix = build_distance_matrix(spark, tables_dir, folder=_scoped(scope, "distance_matrix"))
     inputs = prepared_inputs(read_table(spark, tables_dir, table), matrix, phase)
-    return write_parquet(inputs, job_dir(spark, tables_dir, f"{phase}/inputs"))
+    return write_parquet(inputs, job_dir(spark, tables_dir, _scoped(scope, f"{phase}/inputs")))
 
 
 def prepare_train_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,12 +197,14 @@ def features_of(inputs: DataFrame) -> DataFrame:
     return out.select(*FEATURE_COLUMNS, *label)
 
 
-def extract_features(spark: SparkSession, tables_dir: str, phase: str, inputs: DataFrame | None = None) -> DataFrame:
-    """Writes the features of ``phase`` to their folder and returns a read of it."""
+def extract_features(spark: SparkSession, tables_dir: str, phase: str, inputs: DataFrame | None = None,
+                     scope: str | None = None) -> DataFrame:
+    """Writes the features of ``phase`` to their folder and returns a read of it (see ``prepare_inputs``)."""
     use_utc(spark)
     if inputs is None:
-        inputs = prepare_inputs(spark, tables_dir, phase)
-    return write_parquet(features_of(inputs), job_dir(spark, tables_dir, f"{_check_phase(phase)}/features"))
+        inputs = prepare_inputs(spark, tables_dir, phase, scope=scope)
+    folder = _scoped(scope, f"{_check_phase(phase)}/features")
+    return write_parquet(features_of(inputs), job_dir(spark, tables_dir, folder))
 
 
 def train_features(spark: SparkSession, tables_dir: str) -> DataFrame:

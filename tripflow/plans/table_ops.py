@@ -182,7 +182,7 @@ def label_in_minutes() -> Branch:
 
 def branch_on_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training inputs with the label turned into minutes by the schema branch."""
-    return label_in_minutes().transform(prepare_inputs(spark, tables_dir, "train"))
+    return label_in_minutes().transform(prepare_inputs(spark, tables_dir, "train", scope="branch_on_schema"))
 
 
 def _requests_side(spark: SparkSession, tables_dir: str) -> DataFrame:
