@@ -263,3 +263,9 @@ def test_current_outcome_ties_and_repeats(spark):
     assert once.collect() == twice.collect()
     row = outcomes.typed_outcomes(once).first()
     assert row.duration_sec == 500 and row.dropoff_datetime.minute == 5
+
+
+def test_duplicate_ids_same_either_way(spark, odd_dir):
+    small = sorted(profiles.duplicate_trip_ids(spark, odd_dir).collect())
+    large = sorted(profiles.duplicate_trip_ids(spark, odd_dir, broadcast_max_rows=0).collect())
+    assert small == large and small

@@ -10,15 +10,22 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 
-def size_checked(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
-    """The lookup with a broadcast hint only when it has at most ``max_rows`` rows.
+def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                      materialize: bool = True) -> tuple[DataFrame, bool]:
+    """The lookup, with a broadcast hint only when it has at most ``max_rows`` rows, and whether it got one.
 
     With ``materialize`` the table is first written to the session's
     checkpoint folder, so counting it and joining it do not compute it twice
     and its lineage is cut; a table read from files is counted as it is.
     """
     stored = lookup.checkpoint(eager=True) if materialize else lookup
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    small = stored.count() <= max_rows
+    return (F.broadcast(stored) if small else stored), small
+
+
+def size_checked(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
+    """The lookup with a broadcast hint only when it is within ``max_rows`` (see ``checked_broadcast``)."""
+    return checked_broadcast(lookup, max_rows, materialize)[0]
 
 
 def attach(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str],
