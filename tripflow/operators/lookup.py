@@ -17,8 +17,15 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_R
     With ``materialize`` the table is first written to the session's
     checkpoint folder, so counting it and joining it do not compute it twice
     and its lineage is cut; a table read from files is counted as it is.
+    It is held in executor storage only while the checkpoint is written, so
+    writing does not compute it a second time.
     """
-    stored = lookup.checkpoint(eager=True) if materialize else lookup
+    if materialize:
+        held = lookup.persist()
+        stored = held.checkpoint(eager=True)
+        held.unpersist()
+    else:
+        stored = lookup
     small = stored.count() <= max_rows
     return (F.broadcast(stored) if small else stored), small
 
