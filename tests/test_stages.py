@@ -11,7 +11,14 @@ from pyspark.sql.utils import AnalysisException
 
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns
 from tripflow.operators.combine import GroupCount, Join, Union
-from tripflow.operators.features import AddMinutes, DurationUnits, RequestCount, SlotOfHour, TimeFeatures
+from tripflow.operators.features import (
+    AddMinutes,
+    DurationUnits,
+    RequestCount,
+    RequestCounts,
+    SlotOfHour,
+    TimeFeatures,
+)
 from tripflow.operators.io import DropView, Preview, ReadView, SaveToParquet, SaveToView
 from tripflow.operators.rows import (
     DedupByKey,
@@ -244,6 +251,21 @@ def test_request_count_per_cell_and_slot(spark):
     assert {r.id: r.n for r in small.collect()} == {1: 2, 2: 2, 3: 1, 4: None, 5: None, 6: 1}
 
 
+def test_request_counts_for_two_cells_match_single_counts(spark):
+    rows = [(1, TS(2024, 1, 1, 10, 1), "a", "x"), (2, TS(2024, 1, 1, 10, 14), "a", "y"),
+            (3, TS(2024, 1, 1, 10, 15), "a", "x"), (4, TS(2024, 1, 1, 10, 2), None, "x"),
+            (5, None, "a", "x"), (6, TS(2024, 1, 1, 10, 3), "b", None)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp, p string, d string")
+    both = RequestCounts(15, [("p", "np"), ("d", "nd")], "ts").transform(df)
+    assert both.columns == ["id", "ts", "p", "d", "np", "nd"]
+    one = RequestCount(15, "d", "ts", "nd").transform(RequestCount(15, "p", "ts", "np").transform(df))
+    assert sorted(both.collect()) == sorted(one.collect())
+    assert {r.id: (r.np, r.nd) for r in both.collect()} == {
+        1: (2, 2), 2: (2, 1), 3: (1, 1), 4: (None, 2), 5: (None, None), 6: (1, None)}
+    with pytest.raises(ValueError):
+        RequestCounts(15, [], "ts")
+
+
 def test_branches(spark):
     df = spark.createDataFrame([(1, "Bob", 24)], "id bigint, name string, age bigint")
     keep_id, keep_name = [SelectColumns(["id"])], [SelectColumns(["name"])]

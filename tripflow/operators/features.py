@@ -18,7 +18,7 @@ from tripflow.functions.temporal import (
     time_part,
 )
 from tripflow.operators.base import Stage, param
-from tripflow.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, attach
+from tripflow.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, join_lookup
 
 
 class TimeFeatures(Stage):
@@ -122,32 +122,48 @@ class DurationUnits(Stage):
                              duration_in(df[name], self.getOrDefault(self.unit), is_text=is_text))
 
 
-def request_count(df: DataFrame, cell_col: str, timestamp_col: str, slot_size_min: int, output_col: str,
-                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Adds to each row the number of rows sharing its cell and time slot, itself included.
+def request_counts(df: DataFrame, cells: list[tuple[str, str]], timestamp_col: str, slot_size_min: int,
+                   broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Adds, for each ``(cell column, output column)``, the number of rows sharing that cell and the time slot.
 
-    A slot is (date, hour, minute div size) of the timestamp. The count is NULL
-    when the cell or the time is NULL, and such rows are counted for nobody.
-    Row count and column order are unchanged; the count comes last.
+    A slot is (date, hour, minute div size) of the timestamp; a row counts
+    itself. A count is NULL when its cell or the time is NULL, and such rows
+    are counted for nobody. Row count and column order are unchanged; the
+    counts come last.
 
-    Plan: counts per (cell, slot) are aggregated with a map-side partial
-    aggregation, so a hot cell never lands whole in one task, then attached
-    back by a broadcast join when the count table is small (it holds one row
-    per busy cell and slot, far fewer than the trips), else by a shuffle join.
+    Plan: every row is stacked once per cell column and all counts come from
+    one aggregation, combined on the map side, so a hot cell never lands whole
+    in one task. The count table (one row per busy cell and slot, far fewer
+    than the rows) is written once to the checkpoint folder and attached back
+    by broadcast joins when its size is within bounds, else by shuffle joins
+    whose skewed keys adaptive execution splits.
     """
     check_slot_size(slot_size_min)
-    slot_col = f"__slot_{output_col}"
-    keyed = df.withColumn(slot_col, slot_start(timestamp_col, slot_size_min))
-    counts = (
-        keyed.where(F.col(cell_col).isNotNull() & F.col(slot_col).isNotNull())
-        .groupBy(cell_col, slot_col)
-        .agg(F.count(F.lit(1)).alias(output_col))
-    )
-    out = attach(keyed.drop(output_col) if output_col in keyed.columns else keyed, counts,
-                 [(cell_col, cell_col), (slot_col, slot_col)], [output_col], broadcast_max_rows)
+    slot_col = "__slot"
+    keyed = df.drop(*[out for _, out in cells if out in df.columns]).withColumn(
+        slot_col, slot_start(timestamp_col, slot_size_min))
+    stacked = keyed.select(
+        F.explode(F.array(*[F.struct(F.lit(i).alias("which"), F.col(cell).cast("string").alias("cell"))
+                            for i, (cell, _) in enumerate(cells)])).alias("k"),
+        slot_col,
+    ).where(F.col("k.cell").isNotNull() & F.col(slot_col).isNotNull())
+    counts = stacked.groupBy(F.col("k.which").alias("which"), F.col("k.cell").alias("cell"), slot_col).agg(
+        F.count(F.lit(1)).alias("n"))
+    stored, small = checked_broadcast(counts, broadcast_max_rows)
+    out = keyed
+    for i, (cell, output) in enumerate(cells):
+        part = stored.where(F.col("which") == i).select(
+            F.col("cell").alias("__cell"), F.col(slot_col).alias("__at"), F.col("n").alias(output))
+        out = join_lookup(out, part, [(cell, "__cell"), (slot_col, "__at")], [output], small)
     return out.drop(slot_col)
 
 
+def request_count(df: DataFrame, cell_col: str, timestamp_col: str, slot_size_min: int, output_col: str,
+                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Adds the number of rows sharing the row's cell and time slot; see ``request_counts``."""
+    return request_counts(df, [(cell_col, output_col)], timestamp_col, slot_size_min, broadcast_max_rows)
+
+
 class RequestCount(Stage):
     """Adds the number of rows in the same cell and time slot; see ``request_count``."""
 
@@ -171,3 +187,31 @@ class RequestCount(Stage):
         return request_count(df, self.getOrDefault(self.cell_col), self.getOrDefault(self.timestamp_col),
                              self.getOrDefault(self.slot_size_min), self.getOrDefault(self.output_col),
                              self.getOrDefault(self.broadcast_max_rows))
+
+
+class RequestCounts(Stage):
+    """Adds demand counts for several cell columns on one time slot, from one aggregation.
+
+    ``cells`` lists (cell column, output column) pairs; see ``request_counts``.
+    """
+
+    cells = param("cells", "[cell column, output column] pairs")
+    slot_size_min = param("slot_size_min", "slot size in minutes", TypeConverters.toInt)
+    timestamp_col = param("timestamp_col", "timestamp column", TypeConverters.toString)
+    broadcast_max_rows = param("broadcast_max_rows", "largest count table to broadcast", TypeConverters.toInt)
+
+    def __init__(self, slot_size_min: int | None = None, cells: list[tuple[str, str]] | None = None,
+                 timestamp_col: str = "timestamp", broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+        super().__init__()
+        self._setDefault(broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
+        if slot_size_min is not None:
+            check_slot_size(slot_size_min)
+            if not cells:
+                raise ValueError("RequestCounts needs at least one (cell column, output column) pair")
+            self._set_and_validate(slot_size_min=slot_size_min, cells=[[str(c), str(o)] for c, o in cells],
+                                   timestamp_col=timestamp_col, broadcast_max_rows=broadcast_max_rows)
+
+    def _apply(self, df: DataFrame) -> DataFrame:
+        return request_counts(df, [tuple(p) for p in self.getOrDefault(self.cells)],
+                              self.getOrDefault(self.timestamp_col), self.getOrDefault(self.slot_size_min),
+                              self.getOrDefault(self.broadcast_max_rows))

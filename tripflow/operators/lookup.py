@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
 
 def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
                       materialize: bool = True) -> tuple[DataFrame, bool]:
-    """The lookup, with a broadcast hint only when it has at most ``max_rows`` rows, and whether it got one.
+    """The lookup, and whether it has at most ``max_rows`` rows and so may be broadcast.
 
     With ``materialize`` the table is first written to the session's
     checkpoint folder, so counting it and joining it do not compute it twice
@@ -26,13 +26,13 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_R
         held.unpersist()
     else:
         stored = lookup
-    small = stored.count() <= max_rows
-    return (F.broadcast(stored) if small else stored), small
+    return stored, stored.count() <= max_rows
 
 
 def size_checked(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
     """The lookup with a broadcast hint only when it is within ``max_rows`` (see ``checked_broadcast``)."""
-    return checked_broadcast(lookup, max_rows, materialize)[0]
+    stored, small = checked_broadcast(lookup, max_rows, materialize)
+    return F.broadcast(stored) if small else stored
 
 
 def attach(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str],
@@ -40,16 +40,24 @@ def attach(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], column
     """Left-join ``columns`` of ``lookup`` onto ``df`` by ``(df column, lookup column)`` key pairs.
 
     Keeps every row and the column order of ``df``; the new columns come last.
-    The lookup must hold at most one row per key.
+    The lookup must hold at most one row per key. It is broadcast behind a
+    row-count check (see ``checked_broadcast``), else joined by a shuffle.
     """
     renamed = lookup.select(
         *[F.col(lk).alias(f"__key{i}") for i, (_, lk) in enumerate(keys)],
         *[F.col(c) for c in columns],
     )
-    small = size_checked(renamed, max_rows, materialize)
+    stored, small = checked_broadcast(renamed, max_rows, materialize)
+    return join_lookup(df, stored, [(dk, f"__key{i}") for i, (dk, _) in enumerate(keys)], columns, small)
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str],
+                broadcast: bool) -> DataFrame:
+    """Left-join ``columns`` of an already checked lookup onto ``df``; ``df``'s columns keep their order."""
+    side = F.broadcast(lookup) if broadcast else lookup
     cond = None
-    for i, (dk, _) in enumerate(keys):
-        term = df[dk] == small[f"__key{i}"]
+    for dk, lk in keys:
+        term = df[dk] == side[lk]
         cond = term if cond is None else cond & term
-    joined = df.join(small, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], *[small[c] for c in columns])
+    joined = df.join(side, cond, "left")
+    return joined.select(*[df[c] for c in df.columns], *[side[c] for c in columns])

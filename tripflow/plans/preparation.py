@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.functions.geo import cell_distance
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns
-from tripflow.operators.features import AddMinutes, DurationUnits, RequestCount, TimeFeatures
+from tripflow.operators.features import AddMinutes, DurationUnits, RequestCounts, TimeFeatures
 from tripflow.operators.geo import CellTokens
 from tripflow.operators.lookup import attach
 from tripflow.plans.pipe import Branch, chain, has_column
@@ -180,8 +180,8 @@ def feature_stages():
     return chain([
         TimeFeatures("pickup_datetime", ["month", "day_of_month", "day_of_week", "hour"]),
         AddMinutes(DEMAND_SHIFT_MIN, "pickup_datetime", shifted),
-        RequestCount(DEMAND_SLOT_MIN, f"pickup_cell_{COARSE_LEVEL}", shifted, "requests_pickup_cell"),
-        RequestCount(DEMAND_SLOT_MIN, f"dropoff_cell_{COARSE_LEVEL}", shifted, "requests_dropoff_cell"),
+        RequestCounts(DEMAND_SLOT_MIN, [(f"pickup_cell_{COARSE_LEVEL}", "requests_pickup_cell"),
+                                        (f"dropoff_cell_{COARSE_LEVEL}", "requests_dropoff_cell")], shifted),
         Branch(has_column("duration_sec"), then=[
             DurationUnits("minute", "duration_sec", "duration_min"),
             DropColumns(["duration_sec"]),

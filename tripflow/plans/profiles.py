@@ -125,6 +125,8 @@ def duplicate_trip_ids(spark: SparkSession, tables_dir: str,
     raw = read_table(spark, tables_dir, "trip_records")
     repeated, small = checked_broadcast(
         raw.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2), broadcast_max_rows)
+    if small:
+        repeated = F.broadcast(repeated)
     candidates = raw.join(repeated.select("id"), "id", "left_semi") if small else raw
     versions = candidates.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
