@@ -298,3 +298,32 @@ def test_stage_lists_save_load_and_nest(spark):
     assert chain([]).transform(df).collect() == df.collect()
     with pytest.raises(ValueError):
         Branch(lambda d: True, [DropColumns(["b"])]).write()
+
+
+def test_every_saveable_stage_round_trips(spark):
+    from tripflow.operators.geo import CellDistance, CellToken, CellTokens
+
+    # made-up rows covering the columns the stages below use
+    df = spark.createDataFrame(
+        [(1, TS(2024, 1, 1, 10, 7, 30), 47.6, -122.3, 47.61, -122.31, "600"),
+         (2, TS(2024, 1, 1, 10, 9, 0), 47.6, -122.3, 47.7, -122.2, " 90 "),
+         (2, None, None, -122.3, 47.7, -122.2, "NA")],
+        "id bigint, ts timestamp, lat double, lon double, lat2 double, lon2 double, secs string")
+    spark.createDataFrame([(1, "one"), (2, "two")], "id bigint, name string").createOrReplaceTempView("names_view")
+    stages = chain([
+        CastColumns({"secs": "int"}), RenameColumns({"secs": "seconds"}),
+        TimeFeatures("ts", ["hour", "minute"]), AddMinutes(-15, "ts", "early"), SlotOfHour(15, "ts", "slot"),
+        DurationUnits("minute", "seconds", "minutes"),
+        CellToken(14, "lat", "lon", "c14"), CellTokens([(6, "lat", "lon", "c6"), (6, "lat2", "lon2", "d6")]),
+        CellDistance("c14", "c6", "km"), RequestCount(15, "c6", "ts", "n"),
+        RequestCounts(15, [("c6", "n6"), ("d6", "m6")], "ts"),
+        Join("names_view", ["id"], "left"), DropOutliers("seconds", lower=0), DropNulls(["id"]),
+        FilterRows("id > 0"), SortRows(["id"]), DistinctRows(), DedupByKey(["id", "ts"]), SampleRows(1.0, seed=3),
+        GroupCount(["id", "name"], "rows"), Branch(has_column("rows"), [SelectColumns(["id", "rows"])]),
+        Preview(1), DropColumns(["nothing"]),
+    ])
+    path = tempfile.mkdtemp(prefix="stages-") + "/all"
+    stages.write().overwrite().save(path)
+    loaded = PipelineModel.load(path)
+    assert sorted(loaded.transform(df).collect()) == sorted(stages.transform(df).collect())
+    spark.catalog.dropTempView("names_view")

@@ -73,7 +73,9 @@ class Join(_SecondInput):
         self._set(how=how)
         if on is not None:
             self._set(on=list(on))
-        self._validate()
+        if other is not None or on is not None:
+            # a stage built empty is being loaded; its saved settings come next
+            self._validate()
 
     def _validate(self) -> None:
         how = self.getOrDefault(self.how)
