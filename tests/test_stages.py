@@ -327,3 +327,14 @@ def test_every_saveable_stage_round_trips(spark):
     loaded = PipelineModel.load(path)
     assert sorted(loaded.transform(df).collect()) == sorted(stages.transform(df).collect())
     spark.catalog.dropTempView("names_view")
+
+
+def test_command_line_finds_jobs_by_name():
+    from tripflow.__main__ import find_job
+    from tripflow.plans.profiles import trip_profile
+
+    assert find_job("trip_profile") is trip_profile
+    with pytest.raises(SystemExit):
+        find_job("typed_trips")
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
