@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.plans.preparation import extract_features
-from tripflow.session import job_dir, use_utc
+from tripflow.session import job_dir, path_exists, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.sinks import write_parquet
 
@@ -189,11 +189,9 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved duration model of these tables, trained and saved first when there is none."""
     path = job_dir(spark, tables_dir, "model")
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_and_evaluate(_train_features(spark, tables_dir, "model"), path).collect()
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def predict_durations_of(model: PipelineModel, features: DataFrame, out_path: str) -> DataFrame:

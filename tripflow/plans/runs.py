@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.plans.models import predict_durations_of, train_and_evaluate
 from tripflow.plans.preparation import PREDICT, TRAIN, build_distance_matrix, extract_features, prepare_inputs
-from tripflow.session import job_dir, use_utc
+from tripflow.session import job_dir, path_exists, use_utc
 
 
 def train_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,13 +39,11 @@ def predict_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     model_path = job_dir(spark, tables_dir, "model")
-    try:
-        matrix = spark.read.parquet(job_dir(spark, tables_dir, "distance_matrix"))
-        model = PipelineModel.load(model_path)
-    except Exception:
+    matrix_path = job_dir(spark, tables_dir, "distance_matrix")
+    if not (path_exists(spark, f"{model_path}/metadata") and path_exists(spark, f"{matrix_path}/_SUCCESS")):
         train_all(spark, tables_dir).collect()
-        matrix = spark.read.parquet(job_dir(spark, tables_dir, "distance_matrix"))
-        model = PipelineModel.load(model_path)
+    matrix = spark.read.parquet(matrix_path)
+    model = PipelineModel.load(model_path)
     inputs = prepare_inputs(spark, tables_dir, PREDICT, matrix)
     features = extract_features(spark, tables_dir, PREDICT, inputs)
     return predict_durations_of(model, features, job_dir(spark, tables_dir, "predict/predictions"))

@@ -40,3 +40,10 @@ def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/tripflow/{tag}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
