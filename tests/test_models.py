@@ -130,3 +130,13 @@ def test_whole_runs_repeat(spark, sf0001):
     assert runs.train_all(spark, sf0001).first() == first
     scored = runs.predict_all(spark, sf0001)
     assert scored.count() == spark.read.parquet(os.path.join(sf0001, "trip_requests.parquet")).count()
+
+
+def test_scoring_trains_a_model_when_none_is_saved(spark, sf0001, tmp_path):
+    # a fresh copy of the tables has no saved model yet, so scoring must train one first
+    import shutil
+
+    for name in ("trip_records", "trip_requests", "trip_outcomes", "tuning_grid"):
+        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    row = outcomes.outcome_mae(spark, str(tmp_path)).first()
+    assert row.scored_requests > 0 and row.matched <= row.scored_requests

@@ -190,7 +190,8 @@ def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved duration model of these tables, trained and saved first when there is none."""
     path = job_dir(spark, tables_dir, "model")
     if not path_exists(spark, f"{path}/metadata"):
-        train_and_evaluate(_train_features(spark, tables_dir, "model"), path).collect()
+        # its features live beside the model folder, never inside it: saving replaces that folder
+        train_and_evaluate(_train_features(spark, tables_dir, "model_training"), path).collect()
     return PipelineModel.load(path)
 
 
