@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -42,7 +43,7 @@ TREE_DEPTH = 7
 FOREST_TREES, FOREST_DEPTH = 40, 5
 MIN_BINS = 100
 # Model fits run side by side when tuning.
-TUNING_PARALLELISM = 4
+TUNING_PARALLELISM = 8
 
 
 # ---------------------------------------------------------------------------
@@ -290,7 +291,9 @@ def cross_validated_errors(train: DataFrame, candidates: list[dict], seed: int =
 
     Fits run side by side, like MLlib's cross-validator with parallelism.
     """
-    keyed = train.withColumn("__fold", fold_of("id", seed, folds))
+    # every fit reads the training part several times; hold it in executor
+    # storage (spilling to disk) for the duration of the tuning
+    keyed = train.withColumn("__fold", fold_of("id", seed, folds)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(job):
         cand, fold = job
@@ -302,8 +305,11 @@ def cross_validated_errors(train: DataFrame, candidates: list[dict], seed: int =
         return {"candidate_id": cand["candidate_id"], "fold": fold, "fold_rows": row["n"], "mae": row["mae"]}
 
     jobs = [(c, f) for c in candidates for f in range(folds)]
-    with ThreadPoolExecutor(max_workers=TUNING_PARALLELISM) as pool:
-        return list(pool.map(run, jobs))
+    try:
+        with ThreadPoolExecutor(max_workers=TUNING_PARALLELISM) as pool:
+            return list(pool.map(run, jobs))
+    finally:
+        keyed.unpersist()
 
 
 CV_SCHEMA = "candidate_id bigint, fold int, fold_rows bigint, mae double"
