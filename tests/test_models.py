@@ -104,6 +104,7 @@ def test_cross_validation_and_selection(spark, sf0001):
     cv = models.cross_validate(spark, sf0001)
     rows = cv.collect()
     assert len(rows) == 24
+    assert sorted(models.cross_validate(spark, sf0001).collect()) == sorted(rows)
     per_candidate = {}
     for r in rows:
         per_candidate.setdefault(r.candidate_id, []).append(r.fold_rows)
