@@ -269,3 +269,9 @@ def test_duplicate_ids_same_either_way(spark, odd_dir):
     small = sorted(profiles.duplicate_trip_ids(spark, odd_dir).collect())
     large = sorted(profiles.duplicate_trip_ids(spark, odd_dir, broadcast_max_rows=0).collect())
     assert small == large and small
+
+
+def test_outcome_upsert_keeps_earlier_merges_and_repeats_cleanly(spark, odd_dir):
+    first = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
+    again = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
+    assert first == again

@@ -18,7 +18,7 @@ from tripflow.plans.models import load_or_train, predict_durations_of
 from tripflow.plans.preparation import extract_features
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
-from tripflow.sources.sinks import write_parquet
+from tripflow.sources.keyed import KeyedTable
 
 # The order deciding which recording of an id is current, most significant first.
 RECENCY_ORDER = ["recorded_at", "trip_duration", "dropoff_datetime"]
@@ -53,12 +53,15 @@ def merge_outcomes(current_raw: DataFrame | None, arriving: DataFrame) -> DataFr
     return latest_raw(rows)
 
 
-def current_outcomes(spark: SparkSession, tables_dir: str, folder: str = "outcomes/current") -> DataFrame:
-    """Merges all recorded outcomes into the outcomes table at ``folder`` and returns it typed."""
+def current_outcomes(spark: SparkSession, tables_dir: str, folder: str = "outcomes/table") -> DataFrame:
+    """Upserts the recorded outcomes into the outcomes table at ``folder`` and returns it typed.
+
+    The table keeps outcomes merged by earlier runs; merging the same rows
+    again changes nothing.
+    """
     use_utc(spark)
-    merged = merge_outcomes(None, read_table(spark, tables_dir, "trip_outcomes"))
-    stored = write_parquet(merged, job_dir(spark, tables_dir, folder))
-    return typed_outcomes(stored)
+    table = KeyedTable(job_dir(spark, tables_dir, folder), merge_outcomes)
+    return typed_outcomes(table.merge(read_table(spark, tables_dir, "trip_outcomes")))
 
 
 def latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
