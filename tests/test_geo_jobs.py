@@ -202,3 +202,21 @@ def test_distance_matrix_pairs(spark, sf001, raw_trips, raw_requests):
     for r in rows[:500]:
         if r.pickup_cell_14 and r.dropoff_cell_14:
             assert r.distance == pytest.approx(round(km(r.pickup_cell_14, r.dropoff_cell_14), 2), abs=0.0101)
+
+
+def test_weekly_demand_by_cell(spark, sf001, raw_trips):
+    groups = defaultdict(list)
+    for r in raw_trips:
+        t, cell = moment(r["pickup_datetime"]), ends(r, 6)[0]
+        if t is None or cell is None:
+            continue
+        d = integer(r["trip_duration"])
+        groups[(cell, t.isoweekday() % 7 + 1, t.hour)].append(d if d is not None and 90 < d < 7200 else None)
+    got = {(r.pickup_cell_6, r.day_of_week, r.hour): (r.trips, r.mean_duration)
+           for r in profiles.weekly_demand_by_cell(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        kept = [v for v in values if v is not None]
+        trips, mean = got[key]
+        assert trips == len(values)
+        assert (mean is None) if not kept else mean == pytest.approx(sum(kept) / len(kept))

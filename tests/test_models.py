@@ -141,3 +141,14 @@ def test_scoring_trains_a_model_when_none_is_saved(spark, sf0001, tmp_path):
         shutil.copy(os.path.join(sf0001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     row = outcomes.outcome_mae(spark, str(tmp_path)).first()
     assert row.scored_requests > 0 and row.matched <= row.scored_requests
+
+
+def test_model_reports(spark, sf0001):
+    weights = models.feature_importance(spark, sf0001).collect()
+    assert [r["rank"] for r in weights] == list(range(1, 10))
+    assert sorted(r.model_input for r in weights) == sorted(models.MODEL_INPUTS)
+    assert sum(r.importance for r in weights) == pytest.approx(1.0)
+    assert [r.importance for r in weights] == sorted((r.importance for r in weights), reverse=True)
+    hours = models.error_by_hour(spark, sf0001).collect()
+    holdout = models.train_model(spark, sf0001).first().holdout_rows
+    assert sum(r.rows for r in hours) == holdout and all(0 <= r.hour <= 23 and r.mae >= 0 for r in hours)
