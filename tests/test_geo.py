@@ -176,3 +176,12 @@ def test_no_row_at_a_time_python_in_plan(spark):
     df = spark.range(10).select(F.lit(1.0).alias("lat"), F.lit(2.0).alias("lon"))
     plan = CellToken(14, "lat", "lon", "t").transform(df)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
+
+
+def test_filter_on_a_token_keeps_one_kernel_pass(spark):
+    df = spark.range(100).select((F.col("id") / 10.0).alias("lat"), (F.col("id") / 5.0).alias("lon"))
+    tagged = CellToken(14, "lat", "lon", "t").transform(df)
+    filtered = tagged.where(F.col("t").isNotNull() & (F.col("t") != "1"))
+    plan = filtered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert len(filtered._jdf.queryExecution().optimizedPlan().toString()) < 5000

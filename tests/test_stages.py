@@ -338,3 +338,15 @@ def test_command_line_finds_jobs_by_name():
         find_job("typed_trips")
     with pytest.raises(SystemExit):
         find_job("no_such_job")
+
+
+def test_demand_counts_attach_without_shuffling_the_rows(spark):
+    rows = [(i, TS(2024, 1, 1, 10, i % 60), f"c{i % 3}") for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, ts timestamp, cell string")
+    out = RequestCount(15, "cell", "ts", "n").transform(df)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # past the bound no hint is given; Spark's own size estimate then picks the join
+    big = RequestCount(15, "cell", "ts", "n", broadcast_max_rows=0).transform(df)
+    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+    assert sorted(out.collect()) == sorted(big.collect())
