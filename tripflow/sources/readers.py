@@ -50,16 +50,29 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+# Stored bytes per task when a few-file table is spread; small, because the
+# per-row work after the scan (text parsing, cell kernels) costs far more than reading.
+SPREAD_BYTES_PER_TASK = 256 * 1024
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over the cluster's cores when its scan yields fewer partitions.
+    """``df`` spread round-robin over more tasks when its scan yields fewer partitions than cores.
 
     A table stored as one unsplittable file is read by one task; spreading
-    it lets the per-row work after the scan use every core. A table of many
-    files already has enough partitions and is left as it is, so this costs
-    no shuffle at scale, and filters still reach its Parquet scan.
+    it lets the per-row work after the scan use more cores. The task count
+    follows the stored size (one task per ``SPREAD_BYTES_PER_TASK``, at most
+    one per core), so a tiny table is never cut into thousands of empty
+    partitions on a large cluster. A table of many files already has enough
+    partitions and is left as it is: no shuffle at scale, and filters still
+    reach its Parquet scan.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
+        return df
+    stored_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(cores, max(1, -(-stored_bytes // SPREAD_BYTES_PER_TASK)))
+    if target <= current:
         return df
     # The always-true test on the partition id is not deterministic, so the
     # optimizer keeps later filters (and the parsing they do) above it, on
