@@ -275,3 +275,9 @@ def test_outcome_upsert_keeps_earlier_merges_and_repeats_cleanly(spark, odd_dir)
     first = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
     again = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
     assert first == again
+
+
+def test_sample_is_a_sub_multiset(spark, odd_dir):
+    _, raw = duckdb_rows(odd_dir, "SELECT * FROM trip_records")
+    sample = Counter(tuple(r) for r in table_ops.sample_rows(spark, odd_dir).collect())
+    assert not sample - Counter(raw)
