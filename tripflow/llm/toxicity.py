@@ -32,12 +32,12 @@ INSULTS = (
 DISGUISE = str.maketrans("013457@$!", "oieastasi")
 #: Texts of each class that the words and voters are learned from, in expectation.
 FIT_TEXTS = 10_000
-#: A typical word is this many times as frequent in toxic texts, and follows on from this many kinds of words.
+#: A typical word is this many times as frequent in toxic texts as in clean ones.
 MIN_RATIO = 20
-MIN_CONTEXTS = 4
+#: It stands before at least so many different words; each step up has voters of its own.
+CONTEXTS = (4, 8, 16)
 BEGINNINGS = (4, 5)
-PARTS = 3
-VOTERS = 2 + PARTS * (1 + len(BEGINNINGS))
+VOTERS = 2 + len(CONTEXTS) * (1 + len(BEGINNINGS))
 ACCEPT = 0.7
 
 
@@ -83,8 +83,8 @@ def _count_words(batches):
             })
 
 
-def typical_words(texts: DataFrame) -> list[str]:
-    """Words and beginnings that mark the toxic among ``texts`` (``text, toxic``).
+def typical_words(texts: DataFrame) -> list[list[str]]:
+    """Words and beginnings that mark the toxic among ``texts`` (``text, toxic``), by steps of ``CONTEXTS``.
 
     A word must occur before different words, so that copies of one text do
     not make all its words typical.
@@ -97,17 +97,19 @@ def typical_words(texts: DataFrame) -> list[str]:
     )
     whole = counts.where("word NOT LIKE '%-'").agg(F.sum("t"), F.sum("c")).first()
     if not whole[0] or not whole[1]:
-        return []
+        return [[] for _ in CONTEXTS]
     ratio = (F.col("t") / whole[0]) / ((F.col("c") + 0.5) / whole[1])
-    found = counts.where((F.col("kinds") >= MIN_CONTEXTS) & (ratio >= MIN_RATIO) & (F.length("word") > 2))
-    return sorted(r.word for r in found.orderBy(F.desc("t"), "word").limit(FIT_TEXTS).collect())
+    found = counts.where((F.col("kinds") >= CONTEXTS[0]) & (ratio >= MIN_RATIO) & (F.length("word") > 2))
+    rows = found.orderBy(F.desc("kinds"), "word").limit(FIT_TEXTS).collect()
+    ends = [*CONTEXTS[1:], 64]
+    return [[r.word for r in rows if low <= r.kinds < end] for low, end in zip(CONTEXTS, ends, strict=True)]
 
 
 @dataclass
 class ToxicityModel:
     """The voters' word lists and the linear classifier over their votes."""
 
-    typical: list[str]
+    typical: list[list[str]]
     weights: np.ndarray
 
     def votes(self, texts: pa.Array) -> np.ndarray:
@@ -116,7 +118,7 @@ class ToxicityModel:
         letters, read = _plain(words.vocabulary)
         insults = pa.array(INSULTS)
         found = [pc.is_in(letters, insults), pc.is_in(read, insults)]
-        parts = [pa.array(self.typical[k::PARTS], pa.string()) for k in range(PARTS)]
+        parts = [pa.array(part, pa.string()) for part in self.typical]
         for kind in _features(letters):
             found += [pc.is_in(kind, part) for part in parts]
         return np.stack([words.total(f) for f in found], axis=1)
