@@ -139,17 +139,23 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[at]
 
 
-def encode_words(texts: pa.Array, encode_word: Callable[[str], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(
+    texts: pa.Array, encode_vocabulary: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of the texts, one after the other, and their number per text.
 
-    ``encode_word`` gives the ids of a stretch between single spaces; each
-    distinct stretch is encoded once.
+    ``encode_vocabulary`` gives the ids of distinct stretches between single
+    spaces, one after the other, and their number per stretch.
     """
     words = encode(pc.split_pattern(texts, " "), len(texts))
-    pieces = [encode_word(w) for w in words.vocabulary.to_pylist()]
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    values = np.concatenate(pieces) if pieces else np.zeros(0, np.uint32)
+    values, lengths = encode_vocabulary(words.vocabulary)
     starts = np.cumsum(lengths) - lengths
     per_word = lengths[words.code]
     ids = take_ranges(values, starts[words.code], per_word)
     return ids, np.bincount(words.row, per_word, minlength=len(texts)).astype(np.int64)
+
+
+def joined_ids(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids kept as 32-bit integers in bytes, as one array, and their number per piece."""
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    return np.frombuffer(b"".join(pieces), "<u4"), lengths

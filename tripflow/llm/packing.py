@@ -11,7 +11,7 @@ other windows, and what is still over opens further windows.
 from __future__ import annotations
 
 import heapq
-import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import encode_words, slices, worker_cache
+from tripflow.llm.batches import encode_words, joined_ids, slices, take_ranges, worker_cache
 
 CAPACITY = 4096
 #: Full windows laid out together.
 GROUP_WINDOWS = 256
 END_ID = 2
 #: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 600_000
-#: A word of Latin letters with closing punctuation: no split or normal form depends on its neighbours.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+CACHED_WORDS = 400_000
+#: Latin letters with closing punctuation: two parts for the tokenizer, whose letters have one lower-case form.
+CLOSING = ".,;:!?"
+LETTERS = "".join(c for c in map(chr, range(65, 256)) if c.isalpha() and c not in "ªµº")
+PLAIN = f"^[{LETTERS}]+[{CLOSING}]*$"
 
 
 def differencing(sizes: np.ndarray, windows: int) -> list[list[int]]:
@@ -105,33 +107,41 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
-def word_encoder(path: str):
-    """A function from text without spaces to ids, equal to encoding it by the tokenizer of ``path``."""
+def vocabulary_encoder(path: str):
+    """A function from words to the ids that the tokenizer of ``path`` gives them."""
     from tokenizers import Tokenizer
 
     held = worker_cache(f"tokenizer {path}")
     if not held:
-        held.update(tokenizer=Tokenizer.from_file(path), words={}, letters=_byte_letters())
-    tokenizer, words, letters = held["tokenizer"], held["words"], held["letters"]
+        held.update(tokenizer=Tokenizer.from_file(path), parts={}, letters=_byte_letters())
+    tokenizer, known, letters = held["tokenizer"], held["parts"], held["letters"]
     model = tokenizer.model
 
-    def run(word: str) -> list[int]:
-        ids = words.get(word)
-        if ids is None:
-            if len(words) >= CACHED_WORDS:
-                words.clear()
-            spelt = word if word.isascii() else "".join(letters[b] for b in word.encode())
-            ids = words[word] = [t.id for t in model.tokenize(spelt)]
+    def encode_part(part: str) -> bytes:
+        """Ids of letters or of punctuation alone, straight from the merges."""
+        if len(known) >= CACHED_WORDS:
+            known.clear()
+        spelt = part if part.isascii() else "".join([letters[b] for b in part.encode()])
+        ids = known[part] = array("I", [t.id for t in model.tokenize(spelt)]).tobytes()
         return ids
 
-    def encode_word(word: str) -> list[int]:
-        plain = PLAIN.fullmatch(word)
-        if plain:
-            ids = run(plain[1].lower())
-            return ids + run(plain[2]) if plain[2] else ids
-        return tokenizer.encode(word, add_special_tokens=False).ids if word else []
-
-    return encode_word
+    def encode_vocabulary(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        plain = pc.match_substring_regex(words, PLAIN)
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, CLOSING)), "").dictionary_encode()
+        tails = pc.if_else(plain, pc.utf8_ltrim(words, LETTERS), words).dictionary_encode()
+        parts = [known.get(p) or encode_part(p) if p else b"" for p in stems.dictionary.to_pylist()]
+        n = len(parts)
+        for tail in tails.dictionary.to_pylist():
+            if tail and not tail.strip(CLOSING):
+                parts.append(known.get(tail) or encode_part(tail))
+            else:  # any other word goes through the whole tokenizer
+                parts.append(array("I", tokenizer.encode(tail, add_special_tokens=False).ids).tobytes() if tail else b"")
+        values, lengths = joined_ids(parts)
+        order = np.stack([np.asarray(stems.indices), np.asarray(tails.indices) + n], axis=1).ravel()
+        own = lengths[order]
+        return take_ranges(values, (np.cumsum(lengths) - lengths)[order], own), own.reshape(-1, 2).sum(axis=1)
+
+    return encode_vocabulary
 
 
 def pack_documents(
@@ -152,7 +162,7 @@ def pack_documents(
     def run(batches):
         from pyspark import TaskContext
 
-        encode_word = word_encoder(tokenizer)
+        encode_vocabulary = vocabulary_encoder(tokenizer)
         types = [pa.int64()] * 6 + [pa.binary()]
         task = TaskContext.get().partitionId()
         names, ids, pieces, waiting, made = [], [], [], 0, 0
@@ -179,7 +189,7 @@ def pack_documents(
 
         for batch in slices(batches):
             texts = pc.replace_substring(pc.fill_null(batch["text"], ""), "\n", " ")
-            flat, counts = encode_words(texts, encode_word)
+            flat, counts = encode_words(texts, encode_vocabulary)
             ends = np.cumsum(counts)
             for name, end, count in zip(batch["doc_id"].to_pylist(), ends.tolist(), counts.tolist(), strict=True):
                 own = np.append(flat[end - count : end], end_id).astype("<u4")

@@ -11,6 +11,7 @@ places from which no encoding continues.
 from __future__ import annotations
 
 import heapq
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import encode_words, slices, worker_cache
+from tripflow.llm.batches import encode_words, joined_ids, slices, worker_cache
 
 SPACE = "▁"
-CACHED = 600_000
+CACHED = 400_000
 
 
 class PieceEncoder:
@@ -58,7 +59,8 @@ class PieceEncoder:
                     self.ids[piece] = k
                     self.matches.add_word(piece, piece)
         self.matches.make_automaton()
-        self.words: dict[str, np.ndarray] = {}
+        self.letters = {piece for piece in self.ids if len(piece) == 1}
+        self.words: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -88,53 +90,45 @@ class PieceEncoder:
         return [p for p in parts if p is not None]
 
     def compatible(self, left: str, right: str) -> bool:
+        """Whether merging the two pieces' characters gives them again; ``left`` is empty at the start."""
         fits = self.fits.get((left, right))
         if fits is None:
             if len(self.fits) >= CACHED:
                 self.fits.clear()
-            fits = self.fits[left, right] = self.merge(left + right) == [left, right]
+            fits = self.fits[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return fits
 
     def pieces(self, text: str) -> list[str]:
         """Encoding of a text whose characters are all pieces."""
-        longest: list[str] = [""] * len(text)
-        for last, piece in self.matches.iter(text):
-            start = last + 1 - len(piece)
-            if len(piece) > len(longest[start]):
-                longest[start] = piece
-        found: list[str] = []
-        failed = at = 0
-        piece = longest[0]
-        while at < len(text):
+        fits = self.fits
+        found = [piece for _, piece in self.matches.iter_long(text)]
+        if all([fits.get(pair) or self.compatible(*pair) for pair in zip(["", *found], found)]):
+            return found
+        found, failed, at, end = [""], 0, 0, len(text)
+        piece = next(self.matches.iter_long(text))[1]
+        while at < end:
+            last = found[-1]
             while piece and (
                 failed >> (at + len(piece)) & 1
                 or piece not in self.ids
-                or (found and not self.compatible(found[-1], piece))
-                or (not found and self.merge_alone(piece) != 1)
+                or not (fits.get((last, piece)) or self.compatible(last, piece))
             ):
                 piece = piece[:-1]
             if piece:
                 found.append(piece)
                 at += len(piece)
-                piece = longest[at] if at < len(text) else ""
+                if at < end:
+                    piece = next(self.matches.iter_long(text, at))[1]
             else:
                 failed |= 1 << at
                 piece = found.pop()
                 at -= len(piece)
-        return found
+        return found[1:]
 
-    def merge_alone(self, piece: str) -> int:
-        """Number of pieces that the text of a piece is merged to; more than 1 if it never arises."""
-        fits = self.fits.get((piece, ""))
-        if fits is None:
-            fits = self.fits[piece, ""] = len(self.merge(piece))
-        return fits
-
-    def encode_word(self, word: str) -> np.ndarray:
-        """Ids of a stretch in which spaces stand at the start only."""
-        ids = self.words.get(word)
-        if ids is not None:
-            return ids
+    def encode_word(self, word: str) -> bytes:
+        """Ids of a stretch in which spaces stand at the start only, as 32-bit integers."""
+        if self.letters.issuperset(word) and SPACE * 2 not in word:
+            return self._keep(word, [self.ids[p] for p in self.pieces(word)] if word else [])
         found: list[int] = []
         known = 0
         for k, letter in enumerate(word + "\0"):
@@ -147,18 +141,24 @@ class PieceEncoder:
             if k < len(word):
                 found += [self.bytes[b] for b in letter.encode()]
             known = k + 1
+        return self._keep(word, found)
+
+    def _keep(self, word: str, found: list[int]) -> bytes:
         if len(self.words) >= CACHED:
             self.words.clear()
-        ids = self.words[word] = np.array(found, np.uint32)
+        ids = self.words[word] = array("I", found).tobytes()
         return ids
 
+    def encode_vocabulary(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return joined_ids([self.words.get(w) or self.encode_word(w) for w in words.to_pylist()])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts without begin and end, one after the other, and their number per text."""
         marked = pc.replace_substring(texts, " ", SPACE)
         marked = pc.if_else(pc.equal(marked, ""), "", pc.binary_join_element_wise(SPACE, marked, ""))
         # a space cuts before each run of spaces that follows a letter, and after a line end
         cut = pc.replace_substring_regex(marked, f"([^{SPACE}]){SPACE}", rf"\1 {SPACE}")
-        return encode_words(pc.replace_substring(cut, "\n", "\n "), self.encode_word)
+        return encode_words(pc.replace_substring(cut, "\n", "\n "), self.encode_vocabulary)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; the space put before it is taken off, bytes that spell nothing are replaced."""
