@@ -208,7 +208,7 @@ class LineIndex:
     def clean(self, docs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
         """``docs`` with shared lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
 
-        All columns of ``docs`` stay. A null or empty text is one empty line.
+        All other columns of ``docs`` stay. A null or empty text is one empty line.
         ``lines`` may pass the result of ``line_keys(docs)`` if it is at hand.
         """
         lines = line_keys(docs) if lines is None else lines
@@ -216,19 +216,19 @@ class LineIndex:
             self._possible(lines)
             .join(self.repeated, ["hi", "lo"])
             .where("doc_id IS NOT NULL AND doc_id < keeper")
-            .groupBy(F.col("doc_id").alias("dropped_id"), "text_hash")
-            .agg(F.collect_set("position").alias("dropped_lines"))
+            .groupBy(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__text"))
+            .agg(F.collect_set("position").alias("__lines"))
         )
         own = F.split(F.coalesce("text", F.lit("")), "\n", -1)
         kept = F.array_join(
-            F.filter(own, lambda _, i: ~F.array_contains("dropped_lines", i)), "\n"
+            F.filter(own, lambda _, i: ~F.array_contains("__lines", i)), "\n"
         )
-        found = (F.col("doc_id") == F.col("dropped_id")) & (F.xxhash64("text") == F.col("text_hash"))
+        found = (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
         return docs.join(dropped, found, "left").select(
-            *(F.when(F.col("dropped_lines").isNull(), F.col("text")).otherwise(kept).alias("text")
-              if c == "text" else docs[c] for c in docs.columns),
-            (F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).alias("n_lines"),
-            F.coalesce(F.size("dropped_lines"), F.lit(0)).alias("n_dropped"),
+            *(F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept).alias("text")
+              if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")),
+            F.size(own).alias("n_lines"),
+            F.coalesce(F.size("__lines"), F.lit(0)).alias("n_dropped"),
         )
 
 

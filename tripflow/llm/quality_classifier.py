@@ -37,7 +37,7 @@ def _statistics(batch) -> dict:
     own, n, code, row = words.vocabulary, words.total(), words.code, words.row
     chars = np.asarray(pc.utf8_length(own), dtype=np.float64)
     upper = np.asarray(pc.and_(pc.equal(own, pc.utf8_upper(own)), pc.not_equal(own, pc.utf8_lower(own)))) & (chars > 1)
-    echo = np.r_[False, (code[1:] == code[:-1]) & (row[1:] == row[:-1])]
+    echo = np.r_[False, (code[1:] == code[:-1]) & (row[1:] == row[:-1])][: len(code)]
     h, inside = window_hashes(words, code, 5)
     h = h[inside] ^ row[: len(h)][inside].astype(np.uint64) * np.uint64(0xD1B54A32D192ED03)
     ordered = np.sort(h)

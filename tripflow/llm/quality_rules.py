@@ -82,9 +82,9 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def _limits(sketch: str, slack: float):
-    """Three times the upper half of the middle range beyond it, and the slack."""
+    """Three times the upper half of the middle range beyond it, and the slack; null without values."""
     q = F.kll_sketch_get_quantile_double(F.col(sketch), F.array(F.lit(0.5), F.lit(0.75)))
-    return q[1] + 3 * (q[1] - q[0]) + slack
+    return F.when(F.kll_sketch_get_n_double(sketch) > 0, q[1] + 3 * (q[1] - q[0]) + slack)
 
 
 def group_limits(measures: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
