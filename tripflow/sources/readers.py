@@ -19,19 +19,22 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, header: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, header: bool = True,
+             multi_line: bool = False) -> DataFrame:
     """Reads CSV files with every column as text, without type inference.
 
     With ``columns`` the schema is declared (names in file order), so no pass
     over the data is spent on it; without, names come from the header line,
     or are ``_c0``, ``_c1`` ... when there is none. White space around values is
-    kept; an empty field reads as NULL. Files stay splittable.
+    kept; an empty field reads as NULL. Quoted values may hold line breaks only
+    with ``multi_line``, which reads each file in one task; otherwise files are split.
     """
     reader = (
         spark.read.option("header", header)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     if columns is not None:
         reader = reader.schema(text_schema(columns)).option("enforceSchema", True)
@@ -52,27 +55,22 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
 
 # Stored bytes per task when a few-file table is spread; small, because the
 # per-row work after the scan (text parsing, cell kernels) costs far more than reading.
-SPREAD_BYTES_PER_TASK = 256 * 1024
+SPREAD_BYTES_PER_TASK = 1024 * 1024
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` spread round-robin over more tasks when its scan yields fewer partitions than cores.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over more tasks when a single task scans it.
 
     A table stored as one unsplittable file is read by one task; spreading
     it lets the per-row work after the scan use more cores. The task count
-    follows the stored size (one task per ``SPREAD_BYTES_PER_TASK``, at most
-    one per core), so a tiny table is never cut into thousands of empty
-    partitions on a large cluster. A table of many files already has enough
-    partitions and is left as it is: no shuffle at scale, and filters still
-    reach its Parquet scan.
+    follows the stored size alone, so it is the same on every cluster. Any
+    other table is left as it is: no shuffle, and filters reach its scan.
     """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
+    if df.rdd.getNumPartitions() != 1:
         return df
     stored_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = min(cores, max(1, -(-stored_bytes // SPREAD_BYTES_PER_TASK)))
-    if target <= current:
+    target = -(-stored_bytes // SPREAD_BYTES_PER_TASK)
+    if target <= 1:
         return df
     # The always-true test on the partition id is not deterministic, so the
     # optimizer keeps later filters (and the parsing they do) above it, on
@@ -81,5 +79,5 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread over the cores."""
+    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread if one task scans it."""
     return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
