@@ -185,3 +185,8 @@ def test_filter_on_a_token_keeps_one_kernel_pass(spark):
     plan = filtered._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert len(filtered._jdf.queryExecution().optimizedPlan().toString()) < 5000
+
+
+def test_parent_at_a_finer_level_is_the_cell_itself(spark):
+    row = spark.range(1).select(parent_token(F.lit("89c3"), 12).alias("p"), parent_token(F.lit("89c3"), 4).alias("q")).first()
+    assert row.p == "89c3" and row.q != "89c3"

@@ -232,10 +232,11 @@ def test_features_demand_law(spark, sf001):
 
 
 def test_outcome_error_on_small_rows(spark):
-    # made-up predictions and outcomes: a re-sent request, a NULL prediction, an unmatched id,
+    # made-up predictions and outcomes: a request sent again with other points, a NULL prediction, an unmatched id,
     # an unreadable duration and a corrected outcome
     preds = spark.createDataFrame(
-        [("a", 10.0), ("a", 10.0), ("b", None), ("c", 4.0), ("d", 7.0)], "id string, prediction double")
+        [("a", 2, 99.0), ("a", 1, 10.0), ("a", 0, None), ("b", 1, None), ("c", 1, 4.0), ("d", 1, 7.0)],
+        "id string, received_at int, prediction double")
     rows = [("a", "2024-01-01 10:10:00", "600", "2024-01-01 11:00:00"),
             ("a", "2024-01-01 10:10:00", "630", "2024-01-01 12:00:00"),
             ("c", None, "NA", "2024-01-01 11:00:00"),
@@ -281,3 +282,23 @@ def test_sample_is_a_sub_multiset(spark, odd_dir):
     _, raw = duckdb_rows(odd_dir, "SELECT * FROM trip_records")
     sample = Counter(tuple(r) for r in table_ops.sample_rows(spark, odd_dir).collect())
     assert not sample - Counter(raw)
+
+
+def test_sample_does_not_depend_on_the_scan_split(spark, sf001):
+    whole = Counter(tuple(r) for r in table_ops.sample_rows(spark, sf001).collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+        assert Counter(tuple(r) for r in table_ops.sample_rows(spark, sf001).collect()) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lookup_outlives_the_jobs_that_build_their_own(spark, sf0001):
+    matrix = preparation.distance_matrix(spark, sf0001)
+    pairs = matrix.count()
+    inputs = preparation.prepare_predict_inputs(spark, sf0001)
+    assert len(matrix.collect()) == pairs
+    raw = spark.read.parquet(os.path.join(sf0001, "trip_requests.parquet"))
+    direct = preparation.prepared_inputs(raw, None, "predict")
+    assert Counter(tuple(r) for r in inputs.collect()) == Counter(tuple(r) for r in direct.collect())

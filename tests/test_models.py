@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tripflow.plans import models, outcomes, preparation, runs
+from tripflow.session import job_dir
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +154,40 @@ def test_model_reports(spark, sf0001):
     hours = models.error_by_hour(spark, sf0001).collect()
     holdout = models.train_model(spark, sf0001).first().holdout_rows
     assert sum(r.rows for r in hours) == holdout and all(0 <= r.hour <= 23 and r.mae >= 0 for r in hours)
+
+
+def test_model_beats_the_mean_at_every_size(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    report = models.train_model(spark, tables).first()
+    rows = models.usable_rows(preparation.train_features(spark, tables)).withColumn("part", models.split_part("id"))
+    mean = rows.where("part = 'train'").agg(F.avg("duration_min")).first()[0]
+    usual = rows.where("part = 'test'").agg(F.avg(F.abs(F.col("duration_min") - mean))).first()[0]
+    assert report.mae < usual
+    # a made-up request from a cell that no trip was seen in
+    model = models.load_or_train(spark, tables)
+    strange = rows.limit(20).withColumn("pickup_cell_6", F.lit("nowhere")).drop("part")
+    assert models.score(model, strange).agg(F.max("prediction")).first()[0] < 24 * 60
+
+
+def test_half_saved_model_is_ignored(spark, sf0001):
+    runs.train_all(spark, sf0001).collect()
+    path = job_dir(spark, sf0001, "model")
+    good = models.saved_model(spark, path)
+    spark.createDataFrame([(1,)], "a int").write.parquet(f"{path}/99999999999999999999/metadata")
+    assert models.saved_model(spark, path) == good
+    assert runs.predict_all(spark, sf0001).count() > 0
+
+
+def test_error_on_known_labels(spark):
+    scored = spark.createDataFrame([(10, 12.0), (5, 1.0), (None, 3.0), (7, None)], "duration_min int, prediction double")
+    assert models.mean_absolute_error(scored).first().mae == 3.0
+
+
+def test_empty_fold_has_no_say(spark, sf0001):
+    features = preparation.train_features(spark, sf0001)
+    one_fold = features.where(models.fold_of("id") != 0)
+    grid = spark.createDataFrame([(1, "tree", 2, None), (2, "tree", 3, None)],
+                                 "candidate_id bigint, family string, max_depth int, num_trees int")
+    work = tempfile.mkdtemp(prefix="select-")
+    best = models.select_best(spark, one_fold, grid, f"{work}/model", f"{work}/metrics")
+    assert best.where("is_best").count() == 1

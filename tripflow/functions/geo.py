@@ -238,10 +238,11 @@ def cell_distance(token_a: Column | str, token_b: Column | str, decimals: int |
 
 
 def parent_token(token: Column | str, level: int) -> Column:
-    """Token of the ancestor at ``level`` of the cell named by ``token`` (same cell if coarser)."""
+    """Token of the ancestor at ``level`` of the cell named by ``token`` (the same cell if it is no finer)."""
     level = _check_level(level)
     ids = token_to_id(token)
     lsb = F.shiftleft(F.lit(1).cast("bigint"), 2 * (MAX_LEVEL - level))
     # clear the bits below the level, then set its marker bit
     parent = ids.bitwiseAND(F.bitwise_not(lsb + lsb - 1)).bitwiseOR(lsb)
-    return id_to_token(parent)
+    own = ids.bitwiseAND(-ids)  # the marker bit of the cell's own level
+    return id_to_token(F.when(own >= lsb, ids).otherwise(parent))

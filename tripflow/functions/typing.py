@@ -34,10 +34,12 @@ def strip(c: Column | str) -> Column:
 def parse_integer(c: Column | str, type_name: str = "int") -> Column:
     """Integer when the stripped text is an optional sign and digits within range, else NULL.
 
-    ``try_cast`` reads integers strictly (no fraction, exponent or other
-    digits) and gives NULL on overflow, whatever the session's ANSI setting.
+    Only signs and digits may appear; a cast alone would drop control
+    characters around them. ``try_cast`` rejects misplaced signs and gives NULL
+    on overflow, whatever the session's ANSI setting.
     """
-    return strip(c).try_cast(type_name)
+    text = strip(c)
+    return F.when(F.translate(text, DIGITS + "+-", "") == "", text.try_cast(type_name))
 
 
 def parse_decimal(c: Column | str, type_name: str = "double") -> Column:

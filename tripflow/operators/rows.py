@@ -85,25 +85,35 @@ class SampleRows(Stage):
 
     Without replacement each row is kept independently with probability
     ``ratio`` (Bernoulli); with replacement each row appears a Poisson number
-    of times. The same seed on the same partitioning repeats the sample.
+    of times. The same seed on the same partitioning repeats the sample. With
+    ``key``, a column that tells the rows apart, a hash of it decides, and the
+    same rows come back however the table is split into tasks.
     """
 
     ratio = param("ratio", "expected fraction of rows", TypeConverters.toFloat)
     with_replacement = param("with_replacement", "Poisson sampling", TypeConverters.toBoolean)
     seed = param("seed", "random seed", TypeConverters.toInt)
+    key = param("key", "column whose hash decides", TypeConverters.toString)
 
-    def __init__(self, ratio: float | None = None, with_replacement: bool = False, seed: int = 17):
+    def __init__(self, ratio: float | None = None, with_replacement: bool = False, seed: int = 17,
+                 key: str | None = None):
         super().__init__()
         self._setDefault(with_replacement=False, seed=17)
         if ratio is not None:
-            self._set_and_validate(ratio=float(ratio), with_replacement=with_replacement, seed=seed)
+            by_key = {} if key is None else {"key": key}
+            self._set_and_validate(ratio=float(ratio), with_replacement=with_replacement, seed=seed, **by_key)
 
     def _validate(self) -> None:
         r = self.getOrDefault(self.ratio)
         if r < 0 or (r > 1 and not self.getOrDefault(self.with_replacement)):
             raise ValueError(f"sample ratio {r} is out of range")
+        if self.isDefined(self.key) and self.getOrDefault(self.with_replacement):
+            raise ValueError("a sample by key is without replacement")
 
     def _apply(self, df: DataFrame) -> DataFrame:
+        if self.isDefined(self.key):
+            unit = F.shiftrightunsigned(F.xxhash64(F.lit(self.getOrDefault(self.seed)), self.getOrDefault(self.key)), 11)
+            return df.where(unit < self.getOrDefault(self.ratio) * float(1 << 53))
         return df.sample(self.getOrDefault(self.with_replacement), self.getOrDefault(self.ratio),
                          self.getOrDefault(self.seed))
 

@@ -10,6 +10,7 @@ category labels (bounded by the number of coarse cells) reach the driver.
 from __future__ import annotations
 
 import math
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.plans.preparation import extract_features
-from tripflow.session import job_dir, path_exists, use_utc
+from tripflow.session import create_file, folder_names, job_dir, path_exists, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.sinks import write_parquet
 
@@ -42,6 +43,10 @@ FOLDS = 3
 TREE_DEPTH = 7
 FOREST_TREES, FOREST_DEPTH = 40, 5
 MIN_BINS = 100
+# Training rows copied without their pickup cell, without their dropoff cell, and without both.
+UNSEEN_SHARE = 0.05
+# File that marks a saved model as complete.
+COMPLETE = "_COMPLETE"
 # Model fits run side by side when tuning.
 TUNING_PARALLELISM = 8
 
@@ -141,10 +146,39 @@ def score(model: PipelineModel, df: DataFrame, prediction_col: str = "prediction
     return scored.select(*[df[c] for c in df.columns], prediction.alias(prediction_col))
 
 
+def with_unseen_cells(train: DataFrame, share: float = UNSEEN_SHARE) -> DataFrame:
+    """``train`` plus copies of a few rows with one or both cells unknown.
+
+    The last category index stands for cells that training never saw. The
+    copies give it rows, so a trip from a new cell gets a usual duration.
+    """
+    unit = hash_unit("id", "unseen-cells")
+    copies = train.where(unit < 3 * share)
+    for cell, known in zip(CELL_INPUTS, (unit < share, (unit >= share) & (unit < 2 * share)), strict=True):
+        copies = copies.withColumn(cell, F.when(known, F.col(cell)))
+    return train.unionByName(copies)
+
+
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Writes the model, replacing the folder, and returns the copy loaded back from it."""
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    """Saves the model in a new folder below ``path`` and returns the copy loaded back from it.
+
+    A marker written last makes it the current model, so a save that stops
+    part way leaves the model before it in use.
+    """
+    spark = SparkSession.active()
+    folder = f"{path}/{time.time_ns():020d}"
+    model.write().save(folder)
+    loaded = PipelineModel.load(folder)
+    create_file(spark, f"{folder}/{COMPLETE}")
+    return loaded
+
+
+def saved_model(spark: SparkSession, path: str) -> str | None:
+    """Folder of the latest completely saved model below ``path``."""
+    for name in sorted(folder_names(spark, path), reverse=True):
+        if path_exists(spark, f"{path}/{name}/{COMPLETE}"):
+            return f"{path}/{name}"
+    return None
 
 
 def mean_absolute_error(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -171,15 +205,11 @@ def train_and_evaluate(features: DataFrame, model_path: str, seed: int = SEED) -
     One row: train_rows, holdout_rows and the hold-out mean absolute error.
     """
     usable = usable_rows(features).withColumn("part", split_part("id", seed))
-    model = fit_model(usable.where(F.col("part") == "train"), seed=seed)
+    model = fit_model(with_unseen_cells(usable.where(F.col("part") == "train")), seed=seed)
     reloaded = save_model(model, model_path)
-    scored = score(reloaded, usable)
     is_test = F.col("part") == "test"
-    return scored.agg(
-        F.count_if(~is_test).alias("train_rows"),
-        F.count_if(is_test).alias("holdout_rows"),
-        F.avg(F.when(is_test, F.abs(F.col(LABEL) - F.col("prediction")))).alias("mae"),
-    )
+    sizes = usable.agg(F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("holdout_rows"))
+    return sizes.crossJoin(mean_absolute_error(score(reloaded, usable.where(is_test))))  # one row each
 
 
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,10 +220,9 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_or_train(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved duration model of these tables, trained and saved first when there is none."""
     path = job_dir(spark, tables_dir, "model")
-    if not path_exists(spark, f"{path}/metadata"):
-        # its features live beside the model folder, never inside it: saving replaces that folder
+    if saved_model(spark, path) is None:
         train_and_evaluate(_train_features(spark, tables_dir, "model_training"), path).collect()
-    return PipelineModel.load(path)
+    return PipelineModel.load(saved_model(spark, path))
 
 
 def predict_durations_of(model: PipelineModel, features: DataFrame, out_path: str) -> DataFrame:
@@ -299,7 +328,7 @@ def cross_validated_errors(train: DataFrame, candidates: list[dict], seed: int =
         cand, fold = job
         fit_rows = keyed.where(F.col("__fold") != fold)
         held = keyed.where(F.col("__fold") == fold)
-        model = fit_model(fit_rows, cand["family"], cand["max_depth"], cand.get("num_trees"), seed)
+        model = fit_model(with_unseen_cells(fit_rows), cand["family"], cand["max_depth"], cand.get("num_trees"), seed)
         row = score(model, held).agg(F.count(F.lit(1)).alias("n"),
                                      F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae")).first()
         return {"candidate_id": cand["candidate_id"], "fold": fold, "fold_rows": row["n"], "mae": row["mae"]}
@@ -336,15 +365,17 @@ def select_best(spark: SparkSession, features: DataFrame, grid: DataFrame, model
     train = usable.where(F.col("part") == "train")
     candidates = _candidates(grid)
     errors = cross_validated_errors(train, candidates, seed)
-    cv = {c["candidate_id"]: sum(e["mae"] for e in errors if e["candidate_id"] == c["candidate_id"]) / FOLDS
-          for c in candidates}
+    cv = {}
+    for c in candidates:  # a fold without rows has no error
+        found = [e["mae"] for e in errors if e["candidate_id"] == c["candidate_id"] and e["mae"] is not None]
+        cv[c["candidate_id"]] = sum(found) / len(found) if found else None
     best_id = min(cv, key=lambda k: (math.inf if cv[k] is None else cv[k], k))
     best = next(c for c in candidates if c["candidate_id"] == best_id)
-    model = fit_model(train, best["family"], best["max_depth"], best.get("num_trees"), seed)
+    model = fit_model(with_unseen_cells(train), best["family"], best["max_depth"], best.get("num_trees"), seed)
     save_model(model, model_path)
     holdout = mean_absolute_error(score(model, usable.where(F.col("part") == "test"))).first()["mae"]
     metrics = spark.createDataFrame(
-        [(k, float(v), k == best_id, holdout if k == best_id else None) for k, v in cv.items()],
+        [(k, v, k == best_id, holdout if k == best_id else None) for k, v in cv.items()],
         "candidate_id bigint, cv_mae double, is_best boolean, holdout_mae double",
     )
     report = grid.join(metrics, "candidate_id", "left").select(
@@ -360,18 +391,6 @@ def select_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                        job_dir(spark, tables_dir, "selection_metrics"))
 
 
-# ---------------------------------------------------------------------------
-# DuckDB statements stating the same results (over the written training features)
-
-# Constant-predictor baseline over a ``features`` table.
-CONSTANT_BASELINE_SQL = """
-WITH l AS (SELECT duration_min FROM features WHERE duration_min IS NOT NULL)
-SELECT count(*) AS rows, avg(duration_min) AS mean_label,
-       avg(abs(duration_min - (SELECT avg(duration_min) FROM l))) AS mae
-FROM l
-"""
-
-
 # ---------------------------------------------------------------------------
 # Model reports
 

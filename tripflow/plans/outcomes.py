@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.temporal import duration_in
 from tripflow.functions.typing import parse_integer, parse_timestamp
 from tripflow.plans.models import load_or_train, predict_durations_of
-from tripflow.plans.preparation import extract_features
+from tripflow.plans.preparation import PREDICT, features_of, prepared_inputs
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.keyed import KeyedTable
@@ -72,13 +72,13 @@ def latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
     """Scored request ids judged against their current recorded duration in whole minutes.
 
-    Predictions depend only on a request's inputs, and re-sent requests carry
-    the same inputs, so each id has one prediction; it is taken once per id.
+    A request sent again may name other points, so an id's prediction is that
+    of its first-received row that has one (of equal times, the smallest).
     """
     scored = (
         predictions.where(F.col("prediction").isNotNull())
         .groupBy("id")
-        .agg(F.min("prediction").alias("prediction"))
+        .agg(F.min(F.struct("received_at", "prediction"))["prediction"].alias("prediction"))
     )
     actual = current.where(F.col("duration_sec").isNotNull()).select(
         "id", duration_in(F.col("duration_sec"), "minute").alias("actual"))
@@ -94,7 +94,8 @@ def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
 def outcome_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the scored requests against the durations recorded after the trips."""
     model = load_or_train(spark, tables_dir)
-    features = extract_features(spark, tables_dir, "predict", scope="outcome_mae")
+    requests = read_table(spark, tables_dir, "trip_requests")
+    features = features_of(prepared_inputs(requests, None, PREDICT, ("received_at",)), ("received_at",))
     predictions = predict_durations_of(model, features, job_dir(spark, tables_dir, "outcome_mae/predictions"))
     return outcome_error(predictions, current_outcomes(spark, tables_dir, "outcome_mae/outcomes"))
 

@@ -100,10 +100,13 @@ def distance_matrix_fine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Inputs
 
 
-def preparation_stages(phase: str):
-    """Select, rename and type a raw trip table for ``phase``, then tag both ends with cells."""
+def preparation_stages(phase: str, keep: tuple[str, ...] = ()):
+    """Select, rename and type a raw trip table for ``phase``, then tag both ends with cells.
+
+    Raw columns named in ``keep`` pass through unchanged.
+    """
     _check_phase(phase)
-    columns = INPUT_COLUMNS + ([LABEL_COLUMN] if phase == TRAIN else [])
+    columns = [*INPUT_COLUMNS, *([LABEL_COLUMN] if phase == TRAIN else []), *keep]
     renames = dict(COORDINATE_NAMES)
     types = {"passenger_count": "int", "pickup_datetime": "timestamp",
              **{short: "double" for short in COORDINATE_NAMES.values()}}
@@ -123,14 +126,18 @@ def preparation_stages(phase: str):
     ])
 
 
-def prepared_inputs(raw: DataFrame, matrix: DataFrame, phase: str) -> DataFrame:
+def prepared_inputs(raw: DataFrame, matrix: DataFrame | None, phase: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Model inputs of ``phase``: one row per raw row, distance looked up on the level-14 pair.
 
     The matrix is broadcast when its size is within bounds, else joined by a
     shuffle; a pair missing from it, or a NULL cell, gives NULL distance.
+    Without a matrix the distance is computed from each row's own cells.
     """
-    tagged = preparation_stages(phase).transform(raw)
+    tagged = preparation_stages(phase, keep).transform(raw)
     pair = [f"pickup_cell_{MATRIX_LEVEL}", f"dropoff_cell_{MATRIX_LEVEL}"]
+    if matrix is None:
+        measured = tagged.withColumn("distance", cell_distance(*pair))
+        return DropColumns([*COORDINATE_NAMES.values(), *pair]).transform(measured)
     joined = attach(tagged, matrix, [(c, c) for c in pair], ["distance"], materialize=False)
     return DropColumns([*COORDINATE_NAMES.values(), *pair]).transform(joined)
 
@@ -157,12 +164,12 @@ def prepare_inputs(spark: SparkSession, tables_dir: str, phase: str, matrix: Dat
 
 def prepare_train_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training inputs from completed trips."""
-    return prepare_inputs(spark, tables_dir, TRAIN)
+    return prepare_inputs(spark, tables_dir, TRAIN, scope="prepare_train_inputs")
 
 
 def prepare_predict_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction inputs from requested trips."""
-    return prepare_inputs(spark, tables_dir, PREDICT)
+    return prepare_inputs(spark, tables_dir, PREDICT, scope="prepare_predict_inputs")
 
 
 # ---------------------------------------------------------------------------
@@ -190,11 +197,11 @@ def feature_stages():
     ])
 
 
-def features_of(inputs: DataFrame) -> DataFrame:
-    """Features of prepared inputs, in the model's column order."""
+def features_of(inputs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Features of prepared inputs, in the model's column order, then the columns in ``keep``."""
     out = feature_stages().transform(inputs)
     label = ["duration_min"] if "duration_min" in out.columns else []
-    return out.select(*FEATURE_COLUMNS, *label)
+    return out.select(*FEATURE_COLUMNS, *label, *keep)
 
 
 def extract_features(spark: SparkSession, tables_dir: str, phase: str, inputs: DataFrame | None = None,
@@ -209,10 +216,10 @@ def extract_features(spark: SparkSession, tables_dir: str, phase: str, inputs: D
 
 def train_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training features with the label in whole minutes."""
-    return extract_features(spark, tables_dir, TRAIN)
+    return extract_features(spark, tables_dir, TRAIN, scope="train_features")
 
 
 def predict_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prediction features of requested trips, without a label."""
-    return extract_features(spark, tables_dir, PREDICT)
+    return extract_features(spark, tables_dir, PREDICT, scope="predict_features")
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.functions.geo import cell_token
 from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns, SelectColumns
@@ -99,8 +100,10 @@ def filter_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A seeded Bernoulli sample of about half the completed trips."""
-    return SampleRows(0.5, with_replacement=False, seed=17).transform(_raw(spark, tables_dir))
+    """A seeded Bernoulli sample of about half the completed trips, decided by each row's place in its file."""
+    trips = spark.read.parquet(f"{tables_dir.rstrip('/')}/trip_records.parquet")
+    placed = trips.select("*", F.struct("_metadata.file_name", "_metadata.row_index").alias("__place"))
+    return SampleRows(0.5, seed=17, key="__place").transform(placed).drop("__place")
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,8 +42,24 @@ def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/tripflow/{tag}/{name}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that ``path`` names (local, HDFS, object store) and the path in its terms."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    fs, jpath = _file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Creates an empty file."""
+    fs, jpath = _file_system(spark, path)
+    fs.create(jpath).close()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, jpath = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
