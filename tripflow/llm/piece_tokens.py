@@ -101,11 +101,16 @@ class PieceEncoder:
     def pieces(self, text: str) -> list[str]:
         """Encoding of a text whose characters are all pieces."""
         fits = self.fits
-        found = [piece for _, piece in self.matches.iter_long(text)]
-        if all([fits.get(pair) or self.compatible(*pair) for pair in zip(["", *found], found)]):
-            return found
-        found, failed, at, end = [""], 0, 0, len(text)
-        piece = next(self.matches.iter_long(text))[1]
+        longest = [piece for _, piece in self.matches.iter_long(text)]
+        last = ""
+        for good, piece in enumerate(longest):
+            if not (fits.get((last, piece)) or self.compatible(last, piece)):
+                break
+            last = piece
+        else:
+            return longest
+        found, failed, end = ["", *longest[:good]], 0, len(text)
+        at = sum(map(len, found))
         while at < end:
             last = found[-1]
             while piece and (
