@@ -35,25 +35,31 @@ TS = dt.datetime
 
 
 @pytest.fixture
-def drivers(spark):
-    return spark.createDataFrame([("Alice", 20.0, "London"), ("Bob", 0.0, "Paris"), ("Nina", 40.0, None)],
-                                 "driver string, age double, city string")
+def requests(spark):
+    """Made-up trip requests: one sent twice, one without a time, one with padded text."""
+    return spark.createDataFrame(
+        [("id7", "2024-02-29 23:59:59", "2"), ("id7", "2024-02-29 23:59:59", "2"), ("id9", None, ""),
+         ("id8", " 2024-03-01 00:00:00 ", "-1")],
+        "id string, pickup_datetime string, passenger_count string")
 
 
-def test_select_keeps_list_order_and_rejects_unknown(drivers):
-    out = SelectColumns(["city", "driver"]).transform(drivers)
-    assert out.columns == ["city", "driver"] and out.count() == 3
+def test_select_orders_columns_and_keeps_repeated_rows(requests):
+    out = SelectColumns(["passenger_count", "id"]).transform(requests)
+    assert sorted(tuple(r) for r in out.collect()) == [("", "id9"), ("-1", "id8"), ("2", "id7"), ("2", "id7")]
     with pytest.raises(ValueError):
-        SelectColumns(["driver", "nope"]).transform(drivers)
+        SelectColumns(["id", "dropoff_datetime"]).transform(requests)
 
 
-def test_drop_ignores_absent_names(drivers):
-    assert DropColumns(["driver", "city", "nope"]).transform(drivers).columns == ["age"]
+def test_drop_skips_columns_that_are_not_there(requests):
+    out = DropColumns(["store_and_fwd_flag", "pickup_datetime"]).transform(requests)
+    assert out.columns == ["id", "passenger_count"] and out.count() == 4
 
 
-def test_rename_chains_in_order_and_ignores_unknown(drivers):
-    out = RenameColumns([("driver", "name"), ("name", "who"), ("missing", "x")]).transform(drivers)
-    assert out.columns == ["who", "age", "city"] and out.count() == 3
+def test_rename_follows_earlier_renames(requests):
+    steps = [("pickup_datetime", "start"), ("start", "started_at"), ("trip_duration", "seconds")]
+    out = RenameColumns(steps).transform(requests)
+    assert out.columns == ["id", "started_at", "passenger_count"]
+    assert out.where("started_at IS NULL").count() == 1
 
 
 def test_drop_outliers_bounds(spark):
@@ -160,20 +166,23 @@ def test_join_reads_the_view_each_time(spark, trips_and_cities):
     spark.catalog.dropTempView("cities_now")
 
 
-def test_union_by_position(spark):
-    a = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "trip_is bigint, duration bigint")
-    b = spark.createDataFrame([(4, 40), (4, 40)], "x bigint, y bigint")
-    out = Union(b).transform(a)
-    assert out.columns == ["trip_is", "duration"] and out.count() == 5
+def test_union_stacks_by_place_under_the_first_names(spark):
+    # made-up pickup and dropoff points; the second table names its columns the other way round
+    pickups = spark.createDataFrame([(47.6, -122.3), (None, -122.1)], "lat double, lon double")
+    dropoffs = spark.createDataFrame([(47.6, -122.3), (0.0, None)], "lon double, lat double")
+    out = Union(dropoffs).transform(pickups)
+    assert out.columns == ["lat", "lon"]
+    assert sorted(map(str, map(tuple, out.collect()))) == [
+        "(0.0, None)", "(47.6, -122.3)", "(47.6, -122.3)", "(None, -122.1)"]
 
 
-def test_views_round_trip_and_drop(spark, drivers):
-    name = "drivers_view_test"
-    back = chain([SaveToView(name), ReadView(name)]).transform(drivers)
-    assert sorted(back.collect()) == sorted(drivers.collect())
+def test_views_round_trip_and_drop(spark, requests):
+    name = "requests_view_test"
+    back = chain([SaveToView(name), ReadView(name)]).transform(requests)
+    assert sorted(back.collect(), key=str) == sorted(requests.collect(), key=str)
     kept = DropView(name).transform(back)
     assert not spark.catalog.tableExists(name)
-    assert kept.count() == 3
+    assert kept.count() == requests.count()
     with pytest.raises(AnalysisException):
         spark.table(name)
 
