@@ -235,8 +235,8 @@ def test_outcome_error_on_small_rows(spark):
     # made-up predictions and outcomes: a request sent again with other points, a NULL prediction, an unmatched id,
     # an unreadable duration and a corrected outcome
     preds = spark.createDataFrame(
-        [("a", 2, 99.0), ("a", 1, 10.0), ("a", 0, None), ("b", 1, None), ("c", 1, 4.0), ("d", 1, 7.0)],
-        "id string, received_at int, prediction double")
+        [("a", 1, 99.0), ("a", 2, 10.0), ("a", 3, None), ("b", 1, None), ("c", 1, 4.0), ("d", 1, 7.0)],
+        "id string, precedence int, prediction double")
     rows = [("a", "2024-01-01 10:10:00", "600", "2024-01-01 11:00:00"),
             ("a", "2024-01-01 10:10:00", "630", "2024-01-01 12:00:00"),
             ("c", None, "NA", "2024-01-01 11:00:00"),
@@ -250,6 +250,15 @@ def test_outcome_error_on_small_rows(spark):
     assert (got.scored_requests, got.matched) == (3, 2) and got.mae == pytest.approx(3.0)
 
 
+def test_first_received_row_counts_and_ties_go_to_the_greatest_text(spark):
+    # made-up resent requests: a later one, two of the same moment, and one without its first field
+    rows = [("x", "9", "c", 2), ("x", "1", "a", 1), ("x", "1", "b", 1), ("x", None, "z", 1)]
+    raw = spark.createDataFrame(rows, "id string, vendor_id string, flag string, at int").select(
+        "id", "vendor_id", "flag", F.timestamp_seconds("at").alias("received_at"))
+    best = raw.select(F.max(F.struct(outcomes.precedence(raw).alias("p"), "flag"))["flag"]).first()[0]
+    assert best == "b"
+
+
 def test_current_outcome_ties_and_repeats(spark):
     # made-up recordings of one trip: same time, different texts, repeats and a NULL duration
     rows = [("x", "2024-01-01 10:00:00", "500", "2024-01-02 00:00:00"),

@@ -9,7 +9,10 @@ merging the same rows twice, gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.temporal import duration_in
@@ -69,34 +72,50 @@ def latest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_outcomes(spark, tables_dir)
 
 
-def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
-    """Scored request ids judged against their current recorded duration in whole minutes.
+def precedence(requests: DataFrame) -> Column:
+    """Orders the rows of a request id: the greatest is the first received; of equal times, the greatest raw text."""
+    text = [c for c in requests.columns if c not in ("id", "received_at")]
+    return F.struct((-F.unix_micros("received_at")).alias("earliest"), *text)
+
+
+def scored_requests(spark: SparkSession, tables_dir: str, model: PipelineModel, folder: str) -> DataFrame:
+    """All requests scored by ``model``, with their pickup date and precedence, written to ``folder``."""
+    use_utc(spark)
+    requests = read_table(spark, tables_dir, "trip_requests")
+    ordered = requests.withColumn("precedence", precedence(requests))
+    inputs = prepared_inputs(ordered, None, PREDICT, ("precedence",))
+    dated = inputs.withColumn("pickup_date", F.to_date("pickup_datetime"))
+    features = features_of(dated, ("pickup_date", "precedence"))
+    return predict_durations_of(model, features, job_dir(spark, tables_dir, folder))
+
+
+def judged_requests(predictions: DataFrame, current: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Scored request ids with their prediction and their current recorded duration in whole minutes.
 
     A request sent again may name other points, so an id's prediction is that
-    of its first-received row that has one (of equal times, the smallest).
+    of its row with the greatest ``precedence`` among those that have one.
+    Columns named in ``carry`` come from the same row. ``actual`` is NULL where
+    no readable duration was recorded.
     """
-    scored = (
-        predictions.where(F.col("prediction").isNotNull())
-        .groupBy("id")
-        .agg(F.min(F.struct("received_at", "prediction"))["prediction"].alias("prediction"))
-    )
+    chosen = F.max(F.struct("precedence", "prediction", *carry)).alias("row")
+    scored = predictions.where(F.col("prediction").isNotNull()).groupBy("id").agg(chosen)
     actual = current.where(F.col("duration_sec").isNotNull()).select(
         "id", duration_in(F.col("duration_sec"), "minute").alias("actual"))
-    joined = scored.join(actual, "id", "left")
-    matched = F.col("actual").isNotNull()
-    return joined.agg(
+    return scored.select("id", *[F.col(f"row.{c}").alias(c) for c in ("prediction", *carry)]).join(actual, "id", "left")
+
+
+def outcome_error(predictions: DataFrame, current: DataFrame) -> DataFrame:
+    """Scored requests, those with a recorded duration, and the mean absolute error of these."""
+    return judged_requests(predictions, current).agg(
         F.count(F.lit(1)).alias("scored_requests"),
-        F.count_if(matched).alias("matched"),
-        F.avg(F.when(matched, F.abs(F.col("actual") - F.col("prediction")))).alias("mae"),
+        F.count("actual").alias("matched"),
+        F.avg(F.abs(F.col("actual") - F.col("prediction"))).alias("mae"),
     )
 
 
 def outcome_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of the scored requests against the durations recorded after the trips."""
-    model = load_or_train(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "trip_requests")
-    features = features_of(prepared_inputs(requests, None, PREDICT, ("received_at",)), ("received_at",))
-    predictions = predict_durations_of(model, features, job_dir(spark, tables_dir, "outcome_mae/predictions"))
+    predictions = scored_requests(spark, tables_dir, load_or_train(spark, tables_dir), "outcome_mae/predictions")
     return outcome_error(predictions, current_outcomes(spark, tables_dir, "outcome_mae/outcomes"))
 
 

@@ -227,20 +227,21 @@ def _ts_sql(c: str, strip: bool = True) -> str:
             f"THEN try_strptime({s}, '%Y-%m-%d %H:%M:%S') END")
 
 
-_TYPED_EXPRS_SQL = [
-    ("vendor_id", _int_sql("vendor_id")),
-    ("pickup_datetime", _ts_sql("pickup_datetime")),
-    ("dropoff_datetime", _ts_sql("dropoff_datetime")),
-    ("passenger_count", _int_sql("passenger_count")),
-    ("pickup_lon", _double_sql("pickup_longitude")),
-    ("pickup_lat", _double_sql("pickup_latitude")),
-    ("dropoff_lon", _double_sql("dropoff_longitude")),
-    ("dropoff_lat", _double_sql("dropoff_latitude")),
-    ("trip_duration", _int_sql("trip_duration")),
-]
+# Typed value of each raw field, by output name.
+TYPED_FIELDS_SQL = {
+    "vendor_id": _int_sql("vendor_id"),
+    "pickup_datetime": _ts_sql("pickup_datetime"),
+    "dropoff_datetime": _ts_sql("dropoff_datetime"),
+    "passenger_count": _int_sql("passenger_count"),
+    "pickup_lon": _double_sql("pickup_longitude"),
+    "pickup_lat": _double_sql("pickup_latitude"),
+    "dropoff_lon": _double_sql("dropoff_longitude"),
+    "dropoff_lat": _double_sql("dropoff_latitude"),
+    "trip_duration": _int_sql("trip_duration"),
+}
 
 # Typed completed trips.
-TYPED_TRIPS_SQL = "SELECT id, " + ", ".join(f"{e} AS {n}" for n, e in _TYPED_EXPRS_SQL) + " FROM trip_records"
+TYPED_TRIPS_SQL = "SELECT id, " + ", ".join(f"{e} AS {n}" for n, e in TYPED_FIELDS_SQL.items()) + " FROM trip_records"
 
 # Pickup dates read by the exact pattern, without stripping.
 PICKUP_DATES_SQL = (
@@ -254,13 +255,13 @@ PICKUP_TIMESTAMPS_SQL = (
 )
 
 _MISSING_SQL = " OR ".join(
-    [f"t_{c} IS NULL" for c, _ in _TYPED_EXPRS_SQL] + [f"isnan(t_{c})" for c in COORDINATE_NAMES.values()]
+    [f"t_{c} IS NULL" for c in TYPED_FIELDS_SQL] + [f"isnan(t_{c})" for c in COORDINATE_NAMES.values()]
 )
 
 # Raw trips the cleaning drops, with the first rule broken.
 REJECTED_TRIPS_SQL = f"""
 WITH t AS (
-  SELECT *, {", ".join(f"{e} AS t_{n}" for n, e in _TYPED_EXPRS_SQL)} FROM trip_records
+  SELECT *, {", ".join(f"{e} AS t_{n}" for n, e in TYPED_FIELDS_SQL.items())} FROM trip_records
 ), r AS (
   SELECT *, CASE WHEN {_MISSING_SQL} THEN 'missing_field'
                  WHEN t_passenger_count <= 0 THEN 'no_passengers'
