@@ -244,7 +244,7 @@ def test_outcome_error_on_small_rows(spark):
             ("e", None, "60", "2024-01-01 11:00:00")]
     raw = spark.createDataFrame(rows, "id string, dropoff_datetime string, trip_duration string, recorded_at string")
     raw = raw.withColumn("recorded_at", F.to_timestamp("recorded_at"))
-    current = outcomes.typed_outcomes(outcomes.merge_outcomes(None, raw))
+    current = outcomes.typed_outcomes(outcomes.latest_raw(raw))
     got = outcomes.outcome_error(preds, current).first()
     # a: |round(630 / 60) - 10| = |11 - 10| = 1; d: |round(90 / 60) - 7| = |2 - 7| = 5
     assert (got.scored_requests, got.matched) == (3, 2) and got.mae == pytest.approx(3.0)
@@ -268,8 +268,8 @@ def test_current_outcome_ties_and_repeats(spark):
             ("x", "2024-01-01 10:00:00", "500", "2024-01-02 00:00:00")]
     raw = spark.createDataFrame(rows, "id string, dropoff_datetime string, trip_duration string, recorded_at string")
     raw = raw.withColumn("recorded_at", F.to_timestamp("recorded_at"))
-    once = outcomes.merge_outcomes(None, raw)
-    twice = outcomes.merge_outcomes(once, raw)
+    once = outcomes.latest_raw(raw)
+    twice = outcomes.latest_raw(once.unionByName(raw))
     assert once.collect() == twice.collect()
     row = outcomes.typed_outcomes(once).first()
     assert row.duration_sec == 500 and row.dropoff_datetime.minute == 5

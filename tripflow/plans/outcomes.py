@@ -47,15 +47,6 @@ def typed_outcomes(raw_latest: DataFrame) -> DataFrame:
     )
 
 
-def merge_outcomes(current_raw: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """The raw current table after merging ``arriving`` outcomes into it."""
-    columns = ["id", *RECENCY_ORDER]
-    rows = arriving.select(*columns)
-    if current_raw is not None:
-        rows = current_raw.select(*columns).unionByName(rows)
-    return latest_raw(rows)
-
-
 def current_outcomes(spark: SparkSession, tables_dir: str, folder: str = "outcomes/table") -> DataFrame:
     """Upserts the recorded outcomes into the outcomes table at ``folder`` and returns it typed.
 
@@ -63,7 +54,7 @@ def current_outcomes(spark: SparkSession, tables_dir: str, folder: str = "outcom
     again changes nothing.
     """
     use_utc(spark)
-    table = KeyedTable(job_dir(spark, tables_dir, folder), merge_outcomes)
+    table = KeyedTable(job_dir(spark, tables_dir, folder), latest_raw)
     return typed_outcomes(table.merge(read_table(spark, tables_dir, "trip_outcomes")))
 
 

@@ -53,6 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return fs.getFileStatus(jpath).isDirectory()
+
+
 def create_file(spark: SparkSession, path: str) -> None:
     """Creates an empty file."""
     fs, jpath = _file_system(spark, path)
