@@ -12,10 +12,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripflow.plans import models, outcomes, preparation, profiles, runs, table_ops, trips
+from tripflow.plans import fleet, models, monitoring, outcomes, preparation, profiles, runs, table_ops, trips
 from tripflow.streaming import jobs as streams
 
-JOB_MODULES = [trips, table_ops, profiles, preparation, models, outcomes, runs, streams]
+JOB_MODULES = [trips, table_ops, profiles, preparation, models, outcomes, monitoring, fleet, runs, streams]
 
 
 def find_job(name: str):
