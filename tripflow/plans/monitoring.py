@@ -98,8 +98,9 @@ def input_gaps(train: DataFrame, predict: DataFrame) -> DataFrame:
         rows = side.select(F.explode(F.array(*entries)).alias("e")).groupBy("e.feature", "e.number", "e.cell")
         return rows.agg(F.count(F.lit(1)).alias(name)).withColumn(other, F.lit(0).cast("bigint"))
 
-    empty = train.sparkSession.createDataFrame([(c, None, None, 0, 0) for c in RAW_INPUTS],
-                                               "feature string, number double, cell string, train bigint, predict bigint")
+    empty = train.sparkSession.createDataFrame(
+        [(c, None, None, 0, 0) for c in RAW_INPUTS],
+        "feature string, number double, cell string, train bigint, predict bigint")
     values = counted(train, "train", "predict").unionByName(counted(predict, "predict", "train")).unionByName(empty)
     values = values.groupBy("feature", "number", "cell").agg(F.sum("train").alias("train"),
                                                              F.sum("predict").alias("predict"))
@@ -125,8 +126,8 @@ def input_gaps(train: DataFrame, predict: DataFrame) -> DataFrame:
     cells = shares.where("cell IS NOT NULL").withColumn("d", difference(F.col))
     gaps = numbers.groupBy("feature").agg(F.max("d").alias("gap")).unionByName(
         cells.groupBy("feature").agg(F.when(F.sum("d").isNotNull(), F.least(F.sum("d") / 2, F.lit(1.0))).alias("gap")))
-    return totals.join(gaps, "feature", "left").select("feature", "train_null_share", "predict_null_share", "train_mean",
-                                                       "predict_mean", "gap")
+    return totals.join(gaps, "feature", "left").select(
+        "feature", "train_null_share", "predict_null_share", "train_mean", "predict_mean", "gap")
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +207,8 @@ SELECT '{table}' AS table_name, '{name}' AS column_name, coalesce(sum(n), 0)::BI
        coalesce(sum(n) FILTER (s != '' AND v IS NULL), 0)::BIGINT AS unreadable,
        coalesce(sum(n) FILTER (s != '' AND v IS NOT NULL), 0)::BIGINT AS readable,
        first(s ORDER BY n DESC, s) FILTER (s != '' AND v IS NULL) AS top_unreadable
-FROM (SELECT {text} AS s, {TYPED_FIELDS_SQL[COORDINATE_NAMES.get(name, name)]} AS v, count(*) AS n FROM {table} GROUP BY ALL)"""
+FROM (SELECT {text} AS s, {TYPED_FIELDS_SQL[COORDINATE_NAMES.get(name, name)]} AS v, count(*) AS n
+      FROM {table} GROUP BY ALL)"""
 
 
 FIELD_QUALITY_SQL = " UNION ALL ".join(_field_sql(t, c) for t, fields in TABLE_FIELDS.items() for c in fields)
