@@ -65,6 +65,10 @@ def test_forest_predictions_lie_within_the_labels(spark, sf001):
     out = models.forest_regression(spark, sf001)
     bounds = out.agg(F.min(models.LABEL), F.max(models.LABEL), F.min("prediction"), F.max("prediction")).first()
     assert bounds[0] <= bounds[2] and bounds[3] <= bounds[1]
+    mean = out.agg(F.avg(models.LABEL)).first()[0]
+    errors = out.agg(F.avg(F.abs(F.col(models.LABEL) - F.col("prediction"))),
+                     F.avg(F.abs(F.col(models.LABEL) - mean))).first()
+    assert errors[0] < errors[1]
     # a rerun replaces the job's folders, so read this run's rows before starting it
     first = sorted(out.collect())
     assert sorted(models.forest_regression(spark, sf001).collect()) == first
@@ -83,6 +87,12 @@ def test_assembled_vectors(spark, sf001):
     out = models.assemble_features(spark, sf001)
     row = out.first()
     assert len(row.features) == 9 and all(isinstance(x, float) for x in row.features)
+    # made-up features: cell "b" is the commoner pickup, so it gets index 0
+    columns = [*models.CELL_INPUTS, *models.NUMERIC_INPUTS]
+    rows = spark.createDataFrame([("a", "z", 1.5, 2, 3, 4, 5, 6, 7), ("b", "z", 2.5, 3, 4, 5, 6, 7, 8),
+                                  ("b", "z", 2.5, 3, 4, 5, 6, 7, 8)], columns)
+    packed = models.assembler().transform(models.cell_indexer().fit(rows).transform(rows)).select("features").collect()
+    assert [list(r.features) for r in packed[:2]] == [[1, 0, 1.5, 2, 3, 4, 5, 6, 7], [0, 0, 2.5, 3, 4, 5, 6, 7, 8]]
 
 
 def test_roundtrip_scores_the_same(spark, sf0001):
