@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -12,6 +14,7 @@ import pytest
 
 from tripflow.llm import language_id, line_dedup, near_duplicates, packing, page_text, quality_classifier
 from tripflow.llm import quality_rules, toxicity, vector_search
+from tripflow.llm.batches import shared
 from tripflow.llm.components import components
 from tripflow.llm.piece_tokens import PieceEncoder, encode_documents
 from tripflow.session import shared_dir
@@ -235,6 +238,17 @@ def test_toxicity(spark, odd, none):
     assert toxicity.score_toxicity(none, untrained).count() == 0
 
 
+def test_models_work_where_the_package_is_missing(spark, tmp_path):
+    held = shared(spark, toxicity.ToxicityModel([[], [], []], np.ones(toxicity.VOTERS + 2)))
+    payload = tmp_path / "model"
+    payload.write_bytes(held.__closure__[0].cell_contents.value)
+    code = ("import pickle, sys, pyarrow as pa; m = pickle.load(open(sys.argv[1], 'rb')); "
+            "assert 'tripflow' not in sys.modules; print(m.votes(pa.array(['you idiot']))[0, 0])")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    found = subprocess.run([sys.executable, "-c", code, payload], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert found.stdout.split()[-1:] == ["1.0"], found.stderr
+
+
 def brute_clean(texts: dict) -> dict:
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\v\f\r"))

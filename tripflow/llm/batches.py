@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 import uuid
 from collections.abc import Callable, Iterator
@@ -11,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.session import shared_dir
 
@@ -31,6 +33,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def shared(spark: SparkSession, model: object) -> Callable[[], object]:
+    """Broadcast ``model``; the function returned gives it back inside a task.
+
+    Its classes travel with it, as workers need not have this package.
+    """
+    held = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(held.value)
+
+
 def slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", most: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

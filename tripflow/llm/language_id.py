@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import slices, worker_cache, words_of
+from tripflow.llm.batches import shared, slices, worker_cache, words_of
 
 ORDER = 4
 SYMBOL_BITS = 16
@@ -187,11 +187,12 @@ def identify_languages(docs: DataFrame, model: KneserNey) -> DataFrame:
     cross-entropy is far above that of the language's training texts; callers
     that want rejection treat such texts as unknown.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = shared(docs.sparkSession, model)
 
     def run(batches):
+        languages = held()
         for batch in slices(batches):
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | held.value.predict(batch["text"]))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | languages.predict(batch["text"]))
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         run, "doc_id bigint, lang_pred string, score double, typical boolean"

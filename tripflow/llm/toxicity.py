@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import slices, words_of
+from tripflow.llm.batches import shared, slices, words_of
 from tripflow.llm.quality_classifier import fit_logistic
 
 #: Insults and slurs in the languages that web text holds most of.
@@ -206,11 +206,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     on. Null and empty texts have no votes and get the lowest score. Repeated
     rows are scored each.
     """
-    held = docs.sparkSession.sparkContext.broadcast(model)
+    held = shared(docs.sparkSession, model)
 
     def run(batches):
+        voters = held()
         for batch in slices(batches):
-            score = held.value.score(held.value.votes(batch["text"]))
+            score = voters.score(voters.votes(batch["text"]))
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch["doc_id"], "score": score, "predicted": (score >= ACCEPT).astype(np.int32)}
             )

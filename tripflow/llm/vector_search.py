@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import stored
+from tripflow.llm.batches import shared, stored
 
 #: Distinct vectors, in expectation, from which the centroids are learned.
 FIT_VECTORS = 20_000
@@ -102,14 +102,15 @@ def _matrix(column) -> np.ndarray:
 
 def _place(df: DataFrame, graph: CentroidGraph, most: int, ratio: float) -> DataFrame:
     """A row for each list that a vector belongs to."""
-    held = df.sparkSession.sparkContext.broadcast(graph)
+    held = shared(df.sparkSession, graph)
 
     def run(batches):
+        walked = held()
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 x = _matrix(part["vector"])
-                lists, near = held.value.nearest(x / np.linalg.norm(x, axis=1, keepdims=True), most, ratio)
+                lists, near = walked.nearest(x / np.linalg.norm(x, axis=1, keepdims=True), most, ratio)
                 row, at = np.nonzero(near)
                 yield pa.RecordBatch.from_pydict({
                     "list": lists[row, at].astype(np.int32),
