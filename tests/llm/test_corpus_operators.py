@@ -232,6 +232,8 @@ def test_toxicity(spark, odd, none):
     model = toxicity.train_toxicity(docs, labels.where("doc_id < 200"))
     got = by_id(toxicity.score_toxicity(docs, model))
     assert np.mean([got[i].predicted == i % 2 for i in range(200, 300)]) > 0.95
+    learned = [toxicity.typical_words(docs.join(labels, "doc_id").repartition(n, "text")) for n in (1, 7)]
+    assert learned[0] == learned[1] and "zorkface" in sum(learned[0], [])
     scores = toxicity.score_toxicity(odd, model).collect()
     assert len(scores) == 8 and all(r.predicted == 0 for r in scores if r.doc_id < 4)
     untrained = toxicity.train_toxicity(none, labels.limit(0))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import shared, slices, words_of
+from tripflow.llm.batches import shared, slices, string_hashes, words_of
 from tripflow.llm.quality_classifier import fit_logistic
 
 #: Insults and slurs in the languages that web text holds most of.
@@ -68,7 +68,8 @@ def _count_words(batches):
         words = words_of(batch["text"])
         toxic = np.asarray(batch["toxic"])[words.row] == 1
         letters, _ = _plain(words.vocabulary)
-        after = np.r_[words.code[1:], 0] % 61
+        within = np.r_[words.row[1:] == words.row[:-1], False][: len(words.row)]
+        after = np.where(within, np.roll(string_hashes(words.vocabulary)[words.code] % np.uint64(61), -1), 61).astype(np.int64)
         for kind in _features(letters):
             coded = kind.dictionary_encode()
             code, size = np.asarray(coded.indices)[words.code], len(coded.dictionary)
