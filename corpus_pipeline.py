@@ -48,9 +48,16 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, and one of each set of repeated rows.
+
+    Rows that share an id but not the text all stay.
+    """
     groups = near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id != group_id"))
+    kept = _without(docs, stored(groups.where("doc_id != group_id"), "near-copies"))
+    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    repeated = stored(ids.where("n > 1"), "repeated-ids")
+    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return _without(kept, repeated).unionAll(again)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
