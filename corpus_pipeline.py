@@ -52,12 +52,11 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
     Rows that share an id but not the text all stay.
     """
-    groups = near_duplicate_groups(docs)
-    kept = _without(docs, stored(groups.where("doc_id != group_id"), "near-copies"))
     ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     repeated = stored(ids.where("n > 1"), "repeated-ids")
-    again = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return _without(kept, repeated).unionAll(again)
+    again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = near_duplicate_groups(docs)
+    return _without(_without(docs, repeated).unionAll(again), groups.where("doc_id != group_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
