@@ -313,3 +313,17 @@ def test_nearest_vectors(spark):
     few = vectors.where("vec_id IN (0, 500, 501)")
     assert vector_search.nearest_vectors(few, few.where("vec_id = 0")).count() == 2
     assert vector_search.nearest_vectors(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_queries_find_neighbours_among_many_lists():
+    """Vectors without clusters, in 1,000 lists of 200."""
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((200_000, 64), dtype=np.float32)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    graph = vector_search.fit_centroids(x[:20_000], 1000)
+    score = x[-100:] @ x[:-100].T
+    best = np.argpartition(-score, 5, axis=1)[:, :5]
+    lists, near = graph.nearest(x[best.ravel()], vector_search.COPIES, vector_search.COPY_RATIO)
+    order, opened = graph.opened(x[-100:])
+    hits = [np.isin(lists[k][near[k]], order[k // 5][opened[k // 5]]).any() for k in range(500)]
+    assert np.mean(hits) > 0.9

@@ -2,8 +2,10 @@
 
 Vectors are kept in lists around centroids. A vector near the border between
 lists is kept in several of them. The centroids nearest to a vector are found
-by walking a graph of neighbouring centroids in memory, and a query opens only
-the lists whose centroid is not much farther away than the nearest one.
+by walking a graph of neighbouring centroids in memory. A query is compared with
+all centroids and opens only the lists whose centroid is not much farther away
+than the nearest one. The more lists there are, the more of them it may open, as
+neighbours in data without clusters lie scattered over many.
 """
 
 from __future__ import annotations
@@ -26,10 +28,15 @@ MAX_LISTS = 8192
 BLOCK = 2000
 #: A vector joins, and a query opens, lists up to this many times as far as the nearest.
 COPY_RATIO, COPIES = 1.1, 4
-PROBE_RATIO, PROBES = 1.5, 32
+PROBE_RATIO = 1.5
 EDGES = 16
 
 
+def most_probes(lists: int) -> int:
+    """The most lists that a query opens; enough for 95 % of the neighbours among vectors spread evenly in 64 dimensions."""
+    return max(32, int(2 * lists**0.6))
+
+
 @dataclass
 class CentroidGraph:
     """Unit centroids, the neighbours of each, and entry points for the walk."""
@@ -62,6 +69,15 @@ class CentroidGraph:
         near = (distance <= ratio * distance[:, :1] + 1e-9) & np.isfinite(score)
         return held[:, :most], near[:, :most]
 
+    def opened(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids by distance for each unit vector of ``x``, and whether a query there opens their lists."""
+        score = x @ self.centroids.T
+        order = np.argsort(-score, axis=1, kind="stable")
+        distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(score, order, axis=1), 0))
+        near = distance <= PROBE_RATIO * distance[:, :1] + 1e-9
+        near[:, most_probes(len(self.centroids)) :] = False
+        return order, near
+
 
 def fit_centroids(x: np.ndarray, lists: int, rounds: int = 12) -> CentroidGraph:
     """Spherical k-means whose overfull lists give a centroid to emptied ones, and the graph over it."""
@@ -100,17 +116,19 @@ def _matrix(column) -> np.ndarray:
     return np.array(column.tolist() if hasattr(column, "tolist") else column.to_pylist(), dtype=np.float64)
 
 
-def _place(df: DataFrame, graph: CentroidGraph, most: int, ratio: float) -> DataFrame:
-    """A row for each list that a vector belongs to."""
+def _place(df: DataFrame, graph: CentroidGraph, asking: bool = False) -> DataFrame:
+    """A row for each list that a vector belongs to, or that it opens when ``asking``."""
     held = shared(df.sparkSession, graph)
 
     def run(batches):
         walked = held()
+        rows = 200 if asking else 1000
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
                 x = _matrix(part["vector"])
-                lists, near = walked.nearest(x / np.linalg.norm(x, axis=1, keepdims=True), most, ratio)
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                lists, near = walked.opened(x) if asking else walked.nearest(x, COPIES, COPY_RATIO)
                 row, at = np.nonzero(near)
                 yield pa.RecordBatch.from_pydict({
                     "list": lists[row, at].astype(np.int32),
@@ -148,8 +166,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colum
 
     asked = _usable(queries, id_column).select(F.col("id").alias("query_id"), "vector").distinct()
     asked = stored(asked.join(distinct.select("vector", "id"), "vector"), "queries")
-    postings = stored(_place(distinct, graph, COPIES, COPY_RATIO), "postings")
-    probes = stored(_place(asked.select("id", "vector").dropDuplicates(["id"]), graph, PROBES, PROBE_RATIO), "probes")
+    postings = stored(_place(distinct, graph), "postings")
+    probes = stored(_place(asked.select("id", "vector").dropDuplicates(["id"]), graph, asking=True), "probes")
 
     def blocks(df, name):
         return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
