@@ -117,6 +117,15 @@ def test_languages(spark, odd, none):
     assert {r.lang_pred for r in language_id.identify_languages(odd, language_id.train_languages(none)).collect()} == {"und"}
 
 
+def test_a_small_language_beside_a_million_letter_groups(spark):
+    # made-up texts: random signs, all seen twice, and one sentence of another language
+    signs = np.random.default_rng(8).integers(0x4E00, 0x9FA5, (50_000, 22)).astype("<u4")
+    words = " ".join(signs.view("<U22").ravel().tolist())
+    docs = table(spark, [(1, f"{words} {words}", "large"), (2, "quick brown fox", "small")])
+    found = by_id(language_id.identify_languages(docs, language_id.train_languages(docs)))
+    assert [found[i].lang_pred for i in (1, 2)] == ["large", "small"]
+
+
 def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 

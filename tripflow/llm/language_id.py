@@ -19,8 +19,6 @@ from tripflow.llm.batches import shared, slices, worker_cache, words_of
 
 ORDER = 4
 SYMBOL_BITS = 16
-#: Letter groups kept in all models together, the most frequent first; rarer ones fall back to shorter groups.
-MAX_GROUPS = 1_000_000
 UNKNOWN = "und"
 
 
@@ -163,15 +161,16 @@ class KneserNey:
 
 
 def train_languages(docs: DataFrame) -> KneserNey:
-    """Models from every text of ``docs`` with a language; letter groups are counted on the workers."""
+    """Models from every text of ``docs`` with a language; letter groups are counted on the workers.
+
+    Every group counts, however rare, so a small language is not crowded out.
+    """
     counts = (
         docs.where("text IS NOT NULL AND lang IS NOT NULL")
         .select("lang", "text")
         .mapInArrow(_count, "lang string, letters bigint, n bigint")
         .groupBy("lang", "letters")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "lang", "letters")
-        .limit(MAX_GROUPS)
         .toArrow()
     )
     langs = sorted(counts["lang"].unique().to_pylist())
