@@ -101,6 +101,22 @@ def test_page_text(spark):
     assert got == {1: "", 2: "", 3: "plain text", 4: got[4], 5: "deep"}
 
 
+def test_frames_named_like_furniture_keep_the_article():
+    article = "<h1>Title</h1><p>The first paragraph of the story.</p><p>The second one tells a little more.</p>"
+    text = "Title\nThe first paragraph of the story.\nThe second one tells a little more."
+    menu = "<nav><a href=/a>A</a> <a href=/b>B</a></nav>"
+    for start, end in [('<div class="site has-sidebar"><article>', "</article><aside>More</aside></div>"),
+                       ('<div class="post category-social">', "</div>"), ("<form action=/>", "</form>"),
+                       ('<main><div class="post category-social">', "</div></main>"),
+                       ("<main><article>", "</article><aside class=related><article>A teaser</article></aside></main>")]:
+        assert page_text.main_text(f"<body>{menu}{start}{article}{end}<footer>Site</footer>") == text, start
+    footer = "<footer>A long line about the site and everyone who ever worked on it.</footer>"
+    assert page_text.main_text(f"<body>{menu}<article>Short.</article>{footer}") == "Short."
+    links = "".join(f"<li><a href=/{k}>Story number {k}</a></li>" for k in range(5))
+    page = f"<body>{menu}<article><h1>List</h1><ul>{links}</ul></article>"
+    assert page_text.main_text(page) == "\n".join(["List", *(f"Story number {k}" for k in range(5))])
+
+
 def test_languages(spark, odd, none):
     rows = [(i, sentence(i, 30, "abcdefg"), "aa") for i in range(40)] + [(i, sentence(i, 30, "efghijk"), "bb") for i in range(40, 80)]
     docs = table(spark, rows)

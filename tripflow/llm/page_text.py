@@ -9,7 +9,9 @@ other parts of the page belong to the article too.
 
 from __future__ import annotations
 
+import heapq
 import html as entities
+import itertools
 import math
 import re
 
@@ -33,8 +35,11 @@ BLOCKS = frozenset(
     "thead tr ul button select option label video audio".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never belong to an article.
-FURNITURE = frozenset("head nav aside footer form menu button select dialog fieldset video audio".split())
+ARTICLES = frozenset(("article", "main"))
+#: Elements that are never shown as text of the page.
+UNSEEN = frozenset("head button select video audio".split())
+#: Elements that rarely belong to an article.
+FURNITURE = frozenset("nav aside footer form menu dialog fieldset".split())
 ROLES = re.compile(r"navigation|banner|contentinfo|complementary|search|dialog|alert|menu", re.IGNORECASE)
 #: Words of class and id names that mark menus, adverts, notices and comments.
 NAMES = re.compile(
@@ -45,6 +50,10 @@ NAMES = re.compile(
     re.IGNORECASE,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
+READERS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+#: Share of the page's unlinked text by which furniture is a frame around the article. Readers' comments can be
+#: longer than the article, so theirs is higher.
+FRAME, READERS_FRAME = 0.5, 0.9
 #: An open element that a new one closes: what it may close, and what stops the search.
 CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -58,36 +67,51 @@ CLOSES = {
 
 
 class Element:
-    """A block element with the characters and tags of its subtree."""
+    """A block element with the characters and tags of its subtree.
 
-    __slots__ = ("children", "chars", "density", "link_chars", "links", "name", "parent", "skipped", "sum", "tags")
+    ``frame`` is 0, or for furniture the share of the page's text from which it is kept.
+    ``plain`` counts unlinked characters, ``near`` those outside inner furniture, and
+    ``marked`` those of them in article or main elements; ``articles`` counts these
+    elements, ``around`` the ones that the element lies in, and ``holds`` tells of any inside.
+    """
+
+    __slots__ = (
+        "around", "articles", "chars", "children", "density", "frame", "holds", "link_chars", "links", "marked", "name",
+        "near", "parent", "plain", "skipped", "sum", "tags",
+    )
 
-    def __init__(self, name: str, parent: Element | None, skipped: bool):
-        self.name, self.parent, self.skipped = name, parent, skipped
+    def __init__(self, name: str, parent: Element | None, skipped: bool, frame: float = 0.0):
+        self.name, self.parent, self.skipped, self.frame = name, parent, skipped, frame
         self.children: list = []  # elements and finished strings
         self.chars = self.link_chars = self.links = 0
+        self.plain = self.near = self.marked = self.articles = self.around = 0
+        self.holds = False
         self.tags = 1
         self.density = self.sum = 0.0
 
 
-def _is_furniture(name: str, attributes: str, within: Element) -> bool:
+def _furniture(name: str, attributes: str, within: Element) -> tuple[bool, float]:
+    """Whether an element is unseen, and its ``frame``."""
+    found = [(a[0].lower(), a[1] or a[2] or a[3]) for a in ATTRIBUTE.findall(attributes)] if attributes else []
+    if name in UNSEEN:
+        return True, 0.0
+    if name not in ("html", "body", "article", "main"):
+        if any(key == "hidden" or (key == "aria-hidden" and value.lower() == "true") for key, value in found):
+            return True, 0.0
+        if any(key in ("class", "id") and READERS.search(value) for key, value in found):
+            return False, READERS_FRAME
     if name in FURNITURE:
-        return True
+        return False, FRAME
     if name == "header":  # the header of an article holds its title
         up = within
         while up is not None and up.name not in ("article", "main"):
             up = up.parent
         if up is None:
-            return True
-    if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    for key, a, b, c in ATTRIBUTE.findall(attributes):
-        value, key = a or b or c, key.lower()
-        if key == "hidden" or (key == "aria-hidden" and value.lower() == "true"):
-            return True
-        if (ROLES if key == "role" else NAMES).search(value):
-            return True
-    return False
+            return False, FRAME
+    if name in ("html", "body", "article", "main"):
+        return False, 0.0
+    named = any((ROLES if key == "role" else NAMES).search(value) for key, value in found)
+    return False, FRAME if named else 0.0
 
 
 def parse(page: str) -> Element:
@@ -141,7 +165,8 @@ def parse(page: str) -> Element:
             if up.name in closed:
                 node = up.parent
             up = up.parent
-        child = Element(name, node, node.skipped or _is_furniture(name, found[4], node))
+        unseen, frame = _furniture(name, found[4], node)
+        child = Element(name, node, node.skipped or unseen, frame)
         node.children.append(child)
         if name not in VOID:
             node = child
@@ -158,6 +183,59 @@ def _elements(root: Element) -> list[Element]:
     return found
 
 
+def _inner_furniture(node: Element) -> list[Element]:
+    """The outermost furniture inside an element."""
+    found, stack = [], [node]
+    while stack:
+        for child in stack.pop().children:
+            if isinstance(child, Element) and not child.skipped:
+                (found if child.frame else stack).append(child)
+    return found
+
+
+def skip_furniture(root: Element) -> None:
+    """Mark the furniture of a page as skipped, but not what is a frame around its article.
+
+    A frame holds an article or main element and more unlinked text than those
+    outside furniture; or, if there is no such element beside it, most of the
+    page's unlinked text. The largest furniture is judged first.
+    """
+    nodes = _elements(root)
+    for node in reversed(nodes):
+        own = node.chars - node.link_chars
+        node.plain += own
+        node.near += own
+        if node.name in ARTICLES:
+            node.holds, node.marked = True, node.near
+            node.articles += node.near > 0
+        up = node.parent
+        if up is not None:
+            up.plain += node.plain
+            up.holds |= node.holds
+            if not node.frame:
+                up.near += node.near
+                up.marked += node.marked
+                up.articles += node.articles
+    for node in nodes[1:]:
+        up = node.parent
+        node.around = up.around + (up.name in ARTICLES and up.near > 0)
+    marked, articles = root.marked, root.articles
+    order = itertools.count()
+    waiting = [(-n.plain, next(order), n) for n in _inner_furniture(root)]
+    heapq.heapify(waiting)
+    while waiting:
+        node = heapq.heappop(waiting)[2]
+        if (articles == node.around and node.plain > node.frame * root.plain) or (
+            node.holds and node.frame < READERS_FRAME and node.plain > marked
+        ):
+            marked += node.near if node.around else node.marked
+            articles += node.articles
+            for child in _inner_furniture(node):
+                heapq.heappush(waiting, (-child.plain, next(order), child))
+        else:
+            node.skipped = True
+
+
 def weigh(nodes: list[Element]) -> None:
     """Densities and their sums over the children; a string counts as a child with one tag."""
     for node in reversed(nodes):
@@ -179,16 +257,17 @@ def weigh(nodes: list[Element]) -> None:
         node.sum = own + sum(c.density for c in node.children if isinstance(c, Element) and not c.skipped)
 
 
-def _texts(node: Element) -> list[str]:
-    found, stack = [], [node]
+def _texts(node: Element, article: Element, path: list[Element]) -> list[str]:
+    """The blocks of ``node``, without lists of links unless these are in ``article``, to which ``path`` leads."""
+    found, stack = [], [(node, False)]
     while stack:
-        item = stack.pop()
+        item, within = stack.pop()
         if isinstance(item, str):
             found.append(item)
         elif not item.skipped:
-            if item.links > 2 and item.link_chars > 0.7 * item.chars:
-                continue  # a list of links
-            stack += reversed(item.children)
+            within = within or item is article
+            if within or item.links <= 2 or item.link_chars <= 0.7 * item.chars or item in path:
+                stack += [(c, within) for c in reversed(item.children)]
     return found
 
 
@@ -197,6 +276,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = parse(page)
+    skip_furniture(root)
     nodes = _elements(root)
     weigh(nodes)
     best = max(nodes, key=lambda n: n.sum)
@@ -206,9 +286,10 @@ def main_text(page: str | None) -> str:
     while path[-1].parent is not None and path[-1].name != "body":
         path.append(path[-1].parent)
     # an article or main element around the best one is the author's own border
-    marked = [n for n in path if n.name in ("article", "main")]
+    marked = [n for n in path if n.name in ARTICLES]
     if marked:
-        return "\n".join(_texts(marked[-1]))
+        article = next((n for n in reversed(marked) if n.name == "article"), marked[-1])
+        return "\n".join(_texts(marked[-1], article, path))
     threshold = min(n.density for n in path)
     lines, stack = [], [path[-1]]
     while stack:
@@ -217,7 +298,7 @@ def main_text(page: str | None) -> str:
             if len(node) >= threshold:
                 lines.append(node)
         elif node is best or (node not in path and node.density >= threshold) or re.fullmatch("h[1-6]", node.name):
-            lines += _texts(node)
+            lines += _texts(node, best, path)
         elif not node.skipped:
             stack += reversed(node.children)
     return "\n".join(lines)
@@ -227,7 +308,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url`` and the main ``text`` of every page.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out. A null, empty or textless page gives an empty text;
+    comments are left out, unless they are a frame around the article. A null, empty or textless page gives an empty text;
     unclosed and misnested elements are closed as browsers do. Each input row
     gives one row.
     """
