@@ -349,6 +349,17 @@ def test_queries_find_neighbours_among_many_lists():
     score = x[-100:] @ x[:-100].T
     best = np.argpartition(-score, 5, axis=1)[:, :5]
     lists, near = graph.nearest(x[best.ravel()], vector_search.COPIES, vector_search.COPY_RATIO)
-    order, opened = graph.opened(x[-100:])
+    order, opened = graph.opened(x[-100:], np.full(1000, 200), 6)
     hits = [np.isin(lists[k][near[k]], order[k // 5][opened[k // 5]]).any() for k in range(500)]
     assert np.mean(hits) > 0.9
+
+
+def test_a_query_in_a_tiny_list_still_gets_all_answers(spark, monkeypatch):
+    """Two vectors far from all others have a list of their own."""
+    monkeypatch.setattr(vector_search, "LIST_SIZE", 5)
+    rng = np.random.default_rng(6)
+    x = np.eye(8)[np.arange(300) % 4] + 0.01 * rng.normal(size=(300, 8))
+    x[::150] = -np.eye(8)[0] + 1e-6 * rng.normal(size=(2, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    assert len(found) == 5 and found[0].vec_id == 150

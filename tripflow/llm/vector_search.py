@@ -10,6 +10,7 @@ neighbours in data without clusters lie scattered over many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -69,14 +70,19 @@ class CentroidGraph:
         near = (distance <= ratio * distance[:, :1] + 1e-9) & np.isfinite(score)
         return held[:, :most], near[:, :most]
 
-    def opened(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All centroids by distance for each unit vector of ``x``, and whether a query there opens their lists."""
+    def opened(self, x: np.ndarray, sizes: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """All centroids by distance for each unit vector of ``x``, and whether a query there opens their lists.
+
+        ``sizes`` has the number of vectors nearest to each centroid; the lists
+        opened hold at least ``least`` vectors, if there are so many.
+        """
         score = x @ self.centroids.T
         order = np.argsort(-score, axis=1, kind="stable")
         distance = np.sqrt(np.maximum(2 - 2 * np.take_along_axis(score, order, axis=1), 0))
         near = distance <= PROBE_RATIO * distance[:, :1] + 1e-9
         near[:, most_probes(len(self.centroids)) :] = False
-        return order, near
+        held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        return order, near | (held_before < least)
 
 
 def fit_centroids(x: np.ndarray, lists: int, rounds: int = 12) -> CentroidGraph:
@@ -116,27 +122,26 @@ def _matrix(column) -> np.ndarray:
     return np.array(column.tolist() if hasattr(column, "tolist") else column.to_pylist(), dtype=np.float64)
 
 
-def _place(df: DataFrame, graph: CentroidGraph, asking: bool = False) -> DataFrame:
-    """A row for each list that a vector belongs to, or that it opens when ``asking``."""
+def _place(df: DataFrame, graph: CentroidGraph, choose: Callable, rows: int) -> DataFrame:
+    """A row for each list that ``choose`` gives a vector, and whether it is the nearest; ``rows`` vectors at a time."""
     held = shared(df.sparkSession, graph)
 
     def run(batches):
-        walked = held()
-        rows = 200 if asking else 1000
+        graph = held()
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 part = batch.slice(start, rows)
                 x = _matrix(part["vector"])
-                x /= np.linalg.norm(x, axis=1, keepdims=True)
-                lists, near = walked.opened(x) if asking else walked.nearest(x, COPIES, COPY_RATIO)
+                lists, near = choose(graph, x / np.linalg.norm(x, axis=1, keepdims=True))
                 row, at = np.nonzero(near)
                 yield pa.RecordBatch.from_pydict({
                     "list": lists[row, at].astype(np.int32),
+                    "nearest": at == 0,
                     "id": part["id"].take(pa.array(row)),
                     "vector": part["vector"].take(pa.array(row)),
                 })
 
-    return df.select("id", "vector").mapInArrow(run, "list int, id bigint, vector array<double>")
+    return df.select("id", "vector").mapInArrow(run, "list int, nearest boolean, id bigint, vector array<double>")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id") -> DataFrame:
@@ -166,8 +171,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colum
 
     asked = _usable(queries, id_column).select(F.col("id").alias("query_id"), "vector").distinct()
     asked = stored(asked.join(distinct.select("vector", "id"), "vector"), "queries")
-    postings = stored(_place(distinct, graph), "postings")
-    probes = stored(_place(asked.select("id", "vector").dropDuplicates(["id"]), graph, asking=True), "probes")
+    postings = stored(_place(distinct, graph, lambda g, x: g.nearest(x, COPIES, COPY_RATIO), 1000), "postings")
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    for row in postings.where("nearest").groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    asked_once = asked.select("id", "vector").dropDuplicates(["id"])
+    probes = stored(_place(asked_once, graph, lambda g, x: g.opened(x, sizes, k + 1), 200), "probes")
 
     def blocks(df, name):
         return df.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
