@@ -50,13 +50,18 @@ def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies, and one of each set of repeated rows.
 
-    Rows that share an id but not the text all stay.
+    Lines taken out before can leave many texts without words. Of equal ones, too, the one with the smallest id stays.
+    Rows that share an id but not the text all stay, as do rows without an id or a text.
     """
+    blank = r"doc_id IS NOT NULL AND text IS NOT NULL AND NOT text RLIKE '[^ \\t-\\r]'"
+    first = F.min(F.struct("doc_id", *(c for c in docs.columns if c != "doc_id"))).alias("first")
+    blanks = docs.where(blank).groupBy(F.col("text").alias("same")).agg(first).select("first.*").select(*docs.columns)
+    docs = docs.where(f"NOT ({blank})")
     ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
     repeated = stored(ids.where("n > 1"), "repeated-ids")
     again = docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     groups = near_duplicate_groups(docs)
-    return _without(_without(docs, repeated).unionAll(again), groups.where("doc_id != group_id"))
+    return _without(_without(docs, repeated).unionAll(again), groups.where("doc_id != group_id")).unionAll(blanks)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
