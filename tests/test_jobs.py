@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_matches, duckdb_rows
 from tripflow.functions.geo import parent_token
 from tripflow.plans import outcomes, preparation, profiles, table_ops, trips
+from tripflow.sources.keyed import KeyedTable
+from tripflow.sources.readers import read_table
 
 STATED = [
     (trips.type_trips, trips.TYPED_TRIPS_SQL),
@@ -275,18 +277,34 @@ def test_current_outcome_ties_and_repeats(spark):
     assert row.duration_sec == 500 and row.dropoff_datetime.minute == 5
 
 
-def test_duplicate_ids_same_either_way(spark, odd_dir):
-    small = sorted(profiles.duplicate_trip_ids(spark, odd_dir).collect())
-    large = sorted(profiles.duplicate_trip_ids(spark, odd_dir, broadcast_max_rows=0).collect())
-    assert small == large and small
-
-
 def test_outcome_upsert_keeps_earlier_merges_and_repeats_cleanly(spark, odd_dir):
     first = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
     again = sorted(outcomes.latest_outcomes(spark, odd_dir).collect())
     assert first == again
 
 
+def test_merging_a_whole_table_again_leaves_one_copy_to_read(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("concat('id', id) id", "id seen")
+    table = KeyedTable(str(tmp_path / "table"), lambda df: df.groupBy("id").agg(F.max("seen").alias("seen")))
+    for _ in range(4):
+        assert table.merge(rows).count() == 1000
+    assert len(table.batches(spark)) == 1
+    # a small change is appended, not written together with all else
+    changed = table.merge(rows.where("seen < 3").withColumn("seen", F.lit(5000)))
+    assert len(table.batches(spark)) == 2
+    assert changed.count() == 1000 and changed.where("seen = 5000").count() == 3
+
+
+def test_single_file_table_is_spread_and_a_folder_is_not(spark, tmp_path):
+    rows = spark.range(300_000)
+    rows.coalesce(1).write.parquet(str(tmp_path / "folder.parquet"))
+    next((tmp_path / "folder.parquet").glob("*.parquet")).rename(tmp_path / "file.parquet")
+    rows.write.parquet(str(tmp_path / "files.parquet"))
+    found = read_table(spark, str(tmp_path), "file")
+    assert found.rdd.getNumPartitions() > 1 and found.distinct().count() == 300_000
+    assert "Exchange" not in read_table(spark, str(tmp_path), "files")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sample_is_a_sub_multiset(spark, odd_dir):
     _, raw = duckdb_rows(odd_dir, "SELECT * FROM trip_records")
     sample = Counter(tuple(r) for r in table_ops.sample_rows(spark, odd_dir).collect())

@@ -95,9 +95,12 @@ def test_assembled_vectors(spark, sf001):
     assert [list(r.features) for r in packed[:2]] == [[1, 0, 1.5, 2, 3, 4, 5, 6, 7], [0, 0, 2.5, 3, 4, 5, 6, 7, 8]]
 
 
-def test_roundtrip_scores_the_same(spark, sf0001):
-    rows = models.model_roundtrip(spark, sf0001).collect()
+def test_roundtrip_shows_the_model_that_scores(spark, sf001):
+    models.train_model(spark, sf001).collect()
+    rows = models.model_roundtrip(spark, sf001).collect()
     assert rows and all(r.prediction == r.reloaded_prediction for r in rows)
+    scored = models.predict_durations(spark, sf001).where("prediction IS NOT NULL")
+    assert sorted((r.id, r.prediction) for r in rows) == sorted((r.id, r.prediction) for r in scored.collect())
 
 
 def test_predictions_keep_rows_and_blank_missing_inputs(spark, sf0001):
@@ -166,6 +169,13 @@ def test_model_reports(spark, sf0001):
     assert sum(r.rows for r in hours) == holdout and all(0 <= r.hour <= 23 and r.mae >= 0 for r in hours)
 
 
+def test_error_by_hour_adds_up_to_the_error_of_the_model(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    hours = models.error_by_hour(spark, tables).collect()
+    mean = sum(r.rows * r.mae for r in hours) / sum(r.rows for r in hours)
+    assert mean == pytest.approx(models.train_model(spark, tables).first().mae)
+
+
 def test_model_beats_the_mean_at_every_size(spark, data_root):
     tables = os.path.join(data_root, "sf0.1")
     report = models.train_model(spark, tables).first()

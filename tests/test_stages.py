@@ -256,8 +256,6 @@ def test_request_count_per_cell_and_slot(spark):
     out = RequestCount(20, "cell_id", "timestamp", "n").transform(df)
     assert out.columns == ["id", "timestamp", "cell_id", "n"]
     assert {r.id: r.n for r in out.collect()} == {1: 2, 2: 2, 3: 1, 4: None, 5: None, 6: 1}
-    small = RequestCount(20, "cell_id", "timestamp", "n", broadcast_max_rows=0).transform(df)
-    assert {r.id: r.n for r in small.collect()} == {1: 2, 2: 2, 3: 1, 4: None, 5: None, 6: 1}
 
 
 def test_request_counts_for_two_cells_match_single_counts(spark):
@@ -355,7 +353,12 @@ def test_demand_counts_attach_without_shuffling_the_rows(spark):
     out = RequestCount(15, "cell", "ts", "n").transform(df)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
-    # past the bound no hint is given; Spark's own size estimate then picks the join
-    big = RequestCount(15, "cell", "ts", "n", broadcast_max_rows=0).transform(df)
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
-    assert sorted(out.collect()) == sorted(big.collect())
+    found = sorted(out.collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:  # counts too large to broadcast are joined by a shuffle
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64b")
+        big = RequestCount(15, "cell", "ts", "n").transform(df)
+        assert "BroadcastHashJoin" not in big._jdf.queryExecution().executedPlan().toString()
+        assert sorted(big.collect()) == found
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -18,7 +18,7 @@ from tripflow.functions.temporal import (
     time_part,
 )
 from tripflow.operators.base import Stage, param
-from tripflow.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast, join_lookup
+from tripflow.operators.lookup import attach, stored_lookup
 
 
 class TimeFeatures(Stage):
@@ -122,8 +122,7 @@ class DurationUnits(Stage):
                              duration_in(df[name], self.getOrDefault(self.unit), is_text=is_text))
 
 
-def request_counts(df: DataFrame, cells: list[tuple[str, str]], timestamp_col: str, slot_size_min: int,
-                   broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def request_counts(df: DataFrame, cells: list[tuple[str, str]], timestamp_col: str, slot_size_min: int) -> DataFrame:
     """Adds, for each ``(cell column, output column)``, the number of rows sharing that cell and the time slot.
 
     A slot is (date, hour, minute div size) of the timestamp; a row counts
@@ -134,9 +133,8 @@ def request_counts(df: DataFrame, cells: list[tuple[str, str]], timestamp_col: s
     Plan: every row is stacked once per cell column and all counts come from
     one aggregation, combined on the map side, so a hot cell never lands whole
     in one task. The count table (one row per busy cell and slot, far fewer
-    than the rows) is written once to the checkpoint folder and attached back
-    by broadcast joins when its size is within bounds, else by shuffle joins
-    whose skewed keys adaptive execution splits.
+    than the rows) is written once and attached back by joins that Spark picks
+    by its size in bytes.
     """
     check_slot_size(slot_size_min)
     slot_col = "__slot"
@@ -149,19 +147,17 @@ def request_counts(df: DataFrame, cells: list[tuple[str, str]], timestamp_col: s
     ).where(F.col("k.cell").isNotNull() & F.col(slot_col).isNotNull())
     counts = stacked.groupBy(F.col("k.which").alias("which"), F.col("k.cell").alias("cell"), slot_col).agg(
         F.count(F.lit(1)).alias("n"))
-    stored, small = checked_broadcast(counts, broadcast_max_rows)
+    stored = stored_lookup(counts, "demand-counts")
     out = keyed
     for i, (cell, output) in enumerate(cells):
-        part = stored.where(F.col("which") == i).select(
-            F.col("cell").alias("__cell"), F.col(slot_col).alias("__at"), F.col("n").alias(output))
-        out = join_lookup(out, part, [(cell, "__cell"), (slot_col, "__at")], [output], small)
+        part = stored.where(F.col("which") == i).withColumnRenamed("n", output)
+        out = attach(out, part, [(cell, "cell"), (slot_col, slot_col)], [output])
     return out.drop(slot_col)
 
 
-def request_count(df: DataFrame, cell_col: str, timestamp_col: str, slot_size_min: int, output_col: str,
-                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def request_count(df: DataFrame, cell_col: str, timestamp_col: str, slot_size_min: int, output_col: str) -> DataFrame:
     """Adds the number of rows sharing the row's cell and time slot; see ``request_counts``."""
-    return request_counts(df, [(cell_col, output_col)], timestamp_col, slot_size_min, broadcast_max_rows)
+    return request_counts(df, [(cell_col, output_col)], timestamp_col, slot_size_min)
 
 
 class RequestCount(Stage):
@@ -171,22 +167,18 @@ class RequestCount(Stage):
     cell_col = param("cell_col", "cell token column", TypeConverters.toString)
     timestamp_col = param("timestamp_col", "timestamp column", TypeConverters.toString)
     output_col = param("output_col", "output column", TypeConverters.toString)
-    broadcast_max_rows = param("broadcast_max_rows", "largest count table to broadcast", TypeConverters.toInt)
 
     def __init__(self, slot_size_min: int | None = None, cell_col: str = "cell_token",
-                 timestamp_col: str = "timestamp", output_col: str = "request_count",
-                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+                 timestamp_col: str = "timestamp", output_col: str = "request_count"):
         super().__init__()
-        self._setDefault(broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
         if slot_size_min is not None:
             check_slot_size(slot_size_min)
             self._set_and_validate(slot_size_min=slot_size_min, cell_col=cell_col, timestamp_col=timestamp_col,
-                                   output_col=output_col, broadcast_max_rows=broadcast_max_rows)
+                                   output_col=output_col)
 
     def _apply(self, df: DataFrame) -> DataFrame:
         return request_count(df, self.getOrDefault(self.cell_col), self.getOrDefault(self.timestamp_col),
-                             self.getOrDefault(self.slot_size_min), self.getOrDefault(self.output_col),
-                             self.getOrDefault(self.broadcast_max_rows))
+                             self.getOrDefault(self.slot_size_min), self.getOrDefault(self.output_col))
 
 
 class RequestCounts(Stage):
@@ -198,20 +190,17 @@ class RequestCounts(Stage):
     cells = param("cells", "[cell column, output column] pairs")
     slot_size_min = param("slot_size_min", "slot size in minutes", TypeConverters.toInt)
     timestamp_col = param("timestamp_col", "timestamp column", TypeConverters.toString)
-    broadcast_max_rows = param("broadcast_max_rows", "largest count table to broadcast", TypeConverters.toInt)
 
     def __init__(self, slot_size_min: int | None = None, cells: list[tuple[str, str]] | None = None,
-                 timestamp_col: str = "timestamp", broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+                 timestamp_col: str = "timestamp"):
         super().__init__()
-        self._setDefault(broadcast_max_rows=DEFAULT_BROADCAST_MAX_ROWS)
         if slot_size_min is not None:
             check_slot_size(slot_size_min)
             if not cells:
                 raise ValueError("RequestCounts needs at least one (cell column, output column) pair")
             self._set_and_validate(slot_size_min=slot_size_min, cells=[[str(c), str(o)] for c, o in cells],
-                                   timestamp_col=timestamp_col, broadcast_max_rows=broadcast_max_rows)
+                                   timestamp_col=timestamp_col)
 
     def _apply(self, df: DataFrame) -> DataFrame:
         return request_counts(df, [tuple(p) for p in self.getOrDefault(self.cells)],
-                              self.getOrDefault(self.timestamp_col), self.getOrDefault(self.slot_size_min),
-                              self.getOrDefault(self.broadcast_max_rows))
+                              self.getOrDefault(self.timestamp_col), self.getOrDefault(self.slot_size_min))

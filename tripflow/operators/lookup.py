@@ -1,63 +1,30 @@
-"""Attaching a small derived table to a large one without shuffling the large one."""
+"""Attaching a derived table to a large one by key."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task. Above it the join
-# shuffles both sides and adaptive execution splits skewed keys.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+from tripflow.sources.sinks import write_intermediate
 
 
-def checked_broadcast(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
-                      materialize: bool = True) -> tuple[DataFrame, bool]:
-    """The lookup, and whether it has at most ``max_rows`` rows and so may be broadcast.
+def stored_lookup(lookup: DataFrame, name: str) -> DataFrame:
+    """``lookup`` computed once, written to the shared folder and read back.
 
-    With ``materialize`` the table is first written to the session's
-    checkpoint folder, so counting it and joining it do not compute it twice
-    and its lineage is cut; a table read from files is counted as it is.
-    It is held in executor storage only while the checkpoint is written, so
-    writing does not compute it a second time.
+    Its files tell Spark how large it is. A join with it is then a broadcast
+    join below ``spark.sql.autoBroadcastJoinThreshold`` bytes, and above it a
+    shuffle join whose skewed keys adaptive execution splits.
     """
-    if materialize:
-        held = lookup.persist()
-        stored = held.checkpoint(eager=True)
-        held.unpersist()
-    else:
-        stored = lookup
-    return stored, stored.count() <= max_rows
+    return write_intermediate(lookup, name)
 
 
-def size_checked(lookup: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
-    """The lookup with a broadcast hint only when it is within ``max_rows`` (see ``checked_broadcast``)."""
-    stored, small = checked_broadcast(lookup, max_rows, materialize)
-    return F.broadcast(stored) if small else stored
-
-
-def attach(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str],
-           max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, materialize: bool = True) -> DataFrame:
+def attach(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str]) -> DataFrame:
     """Left-join ``columns`` of ``lookup`` onto ``df`` by ``(df column, lookup column)`` key pairs.
 
     Keeps every row and the column order of ``df``; the new columns come last.
-    The lookup must hold at most one row per key. It is broadcast behind a
-    row-count check (see ``checked_broadcast``), else joined by a shuffle.
+    The lookup must hold at most one row per key, and be read from files (see
+    ``stored_lookup``) for Spark to pick the join by its size.
     """
-    renamed = lookup.select(
-        *[F.col(lk).alias(f"__key{i}") for i, (_, lk) in enumerate(keys)],
-        *[F.col(c) for c in columns],
-    )
-    stored, small = checked_broadcast(renamed, max_rows, materialize)
-    return join_lookup(df, stored, [(dk, f"__key{i}") for i, (dk, _) in enumerate(keys)], columns, small)
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, keys: list[tuple[str, str]], columns: list[str],
-                broadcast: bool) -> DataFrame:
-    """Left-join ``columns`` of an already checked lookup onto ``df``; ``df``'s columns keep their order."""
-    side = F.broadcast(lookup) if broadcast else lookup
-    cond = None
-    for dk, lk in keys:
-        term = df[dk] == side[lk]
-        cond = term if cond is None else cond & term
-    joined = df.join(side, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], *[side[c] for c in columns])
+    side = lookup.select(*[F.col(lk).alias(f"__key{i}") for i, (_, lk) in enumerate(keys)], *columns)
+    matches = [df[dk] == side[f"__key{i}"] for i, (dk, _) in enumerate(keys)]
+    return df.join(side, matches, "left").select(*[df[c] for c in df.columns], *[side[c] for c in columns])

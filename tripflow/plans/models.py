@@ -132,11 +132,17 @@ def regressor(family: str, max_depth: int, num_trees: int | None, bins: int, see
 
 
 def fit_model(train: DataFrame, family: str = "tree", max_depth: int = TREE_DEPTH, num_trees: int | None = None,
-              seed: int = SEED) -> PipelineModel:
-    """Indexers, assembler and regressor fitted on ``train``."""
+              seed: int = SEED, fit_rows: DataFrame | None = None) -> PipelineModel:
+    """Indexers fitted on ``train``, and a regressor fitted on ``fit_rows`` (``train`` if not given)."""
     indexer = cell_indexer().fit(train)
     stages = [indexer, assembler(), regressor(family, max_depth, num_trees, bins_for(indexer), seed)]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(train if fit_rows is None else fit_rows)
+
+
+def fit_duration_model(train: DataFrame, family: str = "tree", max_depth: int = TREE_DEPTH,
+                       num_trees: int | None = None, seed: int = SEED) -> PipelineModel:
+    """The model that predicts trip durations: it also learns what a trip from or to an unknown cell takes."""
+    return fit_model(train, family, max_depth, num_trees, seed, with_unseen_cells(train))
 
 
 def score(model: PipelineModel, df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
@@ -205,7 +211,7 @@ def train_and_evaluate(features: DataFrame, model_path: str, seed: int = SEED) -
     One row: train_rows, holdout_rows and the hold-out mean absolute error.
     """
     usable = usable_rows(features).withColumn("part", split_part("id", seed))
-    model = fit_model(with_unseen_cells(usable.where(F.col("part") == "train")), seed=seed)
+    model = fit_duration_model(usable.where(F.col("part") == "train"), seed=seed)
     reloaded = save_model(model, model_path)
     is_test = F.col("part") == "test"
     sizes = usable.agg(F.count_if(~is_test).alias("train_rows"), F.count_if(is_test).alias("holdout_rows"))
@@ -238,10 +244,10 @@ def predict_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of a fitted model and of its copy saved and loaded back, side by side."""
+    """Predictions of the duration model as fitted and of its copy saved and loaded back, side by side."""
     features = _train_features(spark, tables_dir, "model_roundtrip")
     usable = usable_rows(features).withColumn("part", split_part("id"))
-    model = fit_model(usable.where(F.col("part") == "train"))
+    model = fit_duration_model(usable.where(F.col("part") == "train"))
     reloaded = save_model(model, job_dir(spark, tables_dir, "roundtrip_model"))
     rows = _predict_features(spark, tables_dir, "model_roundtrip")
     rows = rows.where(complete(rows, RAW_INPUTS))
@@ -328,7 +334,7 @@ def cross_validated_errors(train: DataFrame, candidates: list[dict], seed: int =
         cand, fold = job
         fit_rows = keyed.where(F.col("__fold") != fold)
         held = keyed.where(F.col("__fold") == fold)
-        model = fit_model(with_unseen_cells(fit_rows), cand["family"], cand["max_depth"], cand.get("num_trees"), seed)
+        model = fit_duration_model(fit_rows, cand["family"], cand["max_depth"], cand.get("num_trees"), seed)
         row = score(model, held).agg(F.count(F.lit(1)).alias("n"),
                                      F.avg(F.abs(F.col(LABEL) - F.col("prediction"))).alias("mae")).first()
         return {"candidate_id": cand["candidate_id"], "fold": fold, "fold_rows": row["n"], "mae": row["mae"]}
@@ -371,7 +377,7 @@ def select_best(spark: SparkSession, features: DataFrame, grid: DataFrame, model
         cv[c["candidate_id"]] = sum(found) / len(found) if found else None
     best_id = min(cv, key=lambda k: (math.inf if cv[k] is None else cv[k], k))
     best = next(c for c in candidates if c["candidate_id"] == best_id)
-    model = fit_model(with_unseen_cells(train), best["family"], best["max_depth"], best.get("num_trees"), seed)
+    model = fit_duration_model(train, best["family"], best["max_depth"], best.get("num_trees"), seed)
     save_model(model, model_path)
     holdout = mean_absolute_error(score(model, usable.where(F.col("part") == "test"))).first()["mae"]
     metrics = spark.createDataFrame(
@@ -403,7 +409,7 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     features = _train_features(spark, tables_dir, "feature_importance")
     usable = usable_rows(features).withColumn("part", split_part("id"))
-    model = fit_model(usable.where(F.col("part") == "train"))
+    model = fit_duration_model(usable.where(F.col("part") == "train"))
     weights = model.stages[-1].featureImportances.toArray().tolist()
     ranked = sorted(zip(MODEL_INPUTS, weights), key=lambda r: (-r[1], r[0]))
     rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(ranked)]
@@ -414,7 +420,7 @@ def error_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out error of the duration tree per pickup hour: where in the day the model is weakest."""
     features = _train_features(spark, tables_dir, "error_by_hour")
     usable = usable_rows(features).withColumn("part", split_part("id"))
-    model = fit_model(usable.where(F.col("part") == "train"))
+    model = fit_duration_model(usable.where(F.col("part") == "train"))
     scored = score(model, usable.where(F.col("part") == "test"))
     return scored.groupBy("hour").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -15,16 +15,15 @@ from tripflow.plans.models import (
     NUMERIC_INPUTS,
     RAW_INPUTS,
     SEED,
-    fit_model,
+    fit_duration_model,
     load_or_train,
     save_model,
     score,
     split_part,
     usable_rows,
-    with_unseen_cells,
 )
 from tripflow.plans.outcomes import current_outcomes, judged_requests, scored_requests
-from tripflow.plans.preparation import PREDICT, TRAIN, build_distance_matrix, extract_features, prepare_inputs
+from tripflow.plans.preparation import PREDICT, TRAIN, extract_features
 from tripflow.plans.trips import COORDINATE_NAMES, STRIP_SQL, TYPED_FIELDS_SQL, typed_columns
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
@@ -132,11 +131,7 @@ def input_gaps(train: DataFrame, predict: DataFrame) -> DataFrame:
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the duration model is fed values unlike those it learned from."""
-    matrix = build_distance_matrix(spark, tables_dir, folder="feature_drift/distance_matrix")
-    train, predict = (
-        extract_features(spark, tables_dir, phase, prepare_inputs(spark, tables_dir, phase, matrix, "feature_drift"),
-                         "feature_drift")
-        for phase in (TRAIN, PREDICT))
+    train, predict = (extract_features(spark, tables_dir, phase, scope="feature_drift") for phase in (TRAIN, PREDICT))
     return input_gaps(train, predict)
 
 
@@ -168,7 +163,7 @@ def refreshed(features: DataFrame, labelled: DataFrame, current: PipelineModel,
     columns = ["id", *RAW_INPUTS, LABEL]
     train = usable_rows(features).where(part == "train").select(*columns)
     recent = labelled.where(part == "train").select(*columns)
-    candidate = fit_model(with_unseen_cells(train.unionByName(recent)), seed=seed)
+    candidate = fit_duration_model(train.unionByName(recent), seed=seed)
     held = labelled.where(part == "test").select(*columns)
     both = score(candidate, score(current, held, "current"), "candidate")
     errors = both.agg(F.count(F.lit(1)).alias("judged"),

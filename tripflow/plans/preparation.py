@@ -1,7 +1,7 @@
 """Distance lookup, model inputs and model features for both phases.
 
 The jobs chain through Parquet folders: the distance matrix, then inputs per
-phase (typed trips with coarse cells and the looked-up distance), then
+phase (typed trips with coarse cells and their distance), then
 features per phase (calendar parts, 15-minute demand at both cells, and for
 training the label in whole minutes). Each step reads what the step before
 wrote and replaces its own folder whole on every run.
@@ -127,18 +127,19 @@ def preparation_stages(phase: str, keep: tuple[str, ...] = ()):
 
 
 def prepared_inputs(raw: DataFrame, matrix: DataFrame | None, phase: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Model inputs of ``phase``: one row per raw row, distance looked up on the level-14 pair.
+    """Model inputs of ``phase``: one row per raw row, with the distance of its level-14 pair of cells.
 
-    The matrix is broadcast when its size is within bounds, else joined by a
-    shuffle; a pair missing from it, or a NULL cell, gives NULL distance.
-    Without a matrix the distance is computed from each row's own cells.
+    With a matrix (read from files, so that Spark picks the join by its size)
+    the distance is looked up; a pair missing from it, or a NULL cell, gives
+    NULL. Without one it is computed from each row's own cells, which gives
+    the same values and needs neither the other table nor a join.
     """
     tagged = preparation_stages(phase, keep).transform(raw)
     pair = [f"pickup_cell_{MATRIX_LEVEL}", f"dropoff_cell_{MATRIX_LEVEL}"]
     if matrix is None:
         measured = tagged.withColumn("distance", cell_distance(*pair))
         return DropColumns([*COORDINATE_NAMES.values(), *pair]).transform(measured)
-    joined = attach(tagged, matrix, [(c, c) for c in pair], ["distance"], materialize=False)
+    joined = attach(tagged, matrix, [(c, c) for c in pair], ["distance"])
     return DropColumns([*COORDINATE_NAMES.values(), *pair]).transform(joined)
 
 
@@ -151,25 +152,26 @@ def prepare_inputs(spark: SparkSession, tables_dir: str, phase: str, matrix: Dat
                    scope: str | None = None) -> DataFrame:
     """Writes the inputs of ``phase`` to their folder and returns a read of it.
 
-    With ``scope`` the matrix and inputs go below that job's own folder, so
-    jobs that rebuild their inputs never replace each other's files.
+    Distances are looked up in ``matrix`` if there is one (see ``prepared_inputs``).
+    With ``scope`` the inputs go below that job's own folder, so jobs that
+    rebuild their inputs never replace each other's files.
     """
     use_utc(spark)
     table = "trip_records" if _check_phase(phase) == TRAIN else "trip_requests"
-    if matrix is None:
-        matrix = build_distance_matrix(spark, tables_dir, folder=_scoped(scope, "distance_matrix"))
     inputs = prepared_inputs(read_table(spark, tables_dir, table), matrix, phase)
     return write_parquet(inputs, job_dir(spark, tables_dir, _scoped(scope, f"{phase}/inputs")))
 
 
 def prepare_train_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training inputs from completed trips."""
-    return prepare_inputs(spark, tables_dir, TRAIN, scope="prepare_train_inputs")
+    """Training inputs from completed trips, with distances looked up in their own matrix."""
+    matrix = build_distance_matrix(spark, tables_dir, folder="prepare_train_inputs/distance_matrix")
+    return prepare_inputs(spark, tables_dir, TRAIN, matrix, "prepare_train_inputs")
 
 
 def prepare_predict_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prediction inputs from requested trips."""
-    return prepare_inputs(spark, tables_dir, PREDICT, scope="prepare_predict_inputs")
+    """Prediction inputs from requested trips, with distances looked up in their own matrix."""
+    matrix = build_distance_matrix(spark, tables_dir, folder="prepare_predict_inputs/distance_matrix")
+    return prepare_inputs(spark, tables_dir, PREDICT, matrix, "prepare_predict_inputs")
 
 
 # ---------------------------------------------------------------------------

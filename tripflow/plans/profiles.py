@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.geo import parent_token
 from tripflow.functions.temporal import duration_in, slot_start
-from tripflow.operators.lookup import DEFAULT_BROADCAST_MAX_ROWS, checked_broadcast
+from tripflow.operators.lookup import stored_lookup
 from tripflow.plans.trips import (
     MAX_TRIP_SECONDS,
     MIN_TRIP_SECONDS,
@@ -112,22 +112,17 @@ def mean_duration_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def duplicate_trip_ids(spark: SparkSession, tables_dir: str,
-                       broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def duplicate_trip_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids on two or more raw rows, with their row count and number of distinct versions.
 
     Rows are first counted per id, which shuffles only the ids. Whole rows are
-    then compared only for the ids seen twice or more, found by a broadcast
-    semi-join when those ids are within the size bound; beyond it every row
-    is grouped by its eleven columns. Both ways are map-side combined and no
-    per-id row list is ever gathered.
+    then compared only for the ids seen twice or more. Both steps are combined
+    on the map side and no per-id row list is ever gathered.
     """
     raw = read_table(spark, tables_dir, "trip_records")
-    repeated, small = checked_broadcast(
-        raw.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2), broadcast_max_rows)
-    if small:
-        repeated = F.broadcast(repeated)
-    candidates = raw.join(repeated.select("id"), "id", "left_semi") if small else raw
+    counts = raw.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+    repeated = stored_lookup(counts.where(F.col("rows") >= 2), "repeated-ids")
+    candidates = raw.join(repeated.select("id"), "id", "left_semi")
     versions = candidates.groupBy(*TRIP_RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = versions.groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     return repeated.join(per_id, "id").select("id", "rows", "versions")

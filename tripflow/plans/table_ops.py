@@ -19,7 +19,6 @@ from tripflow.operators.columns import CastColumns, DropColumns, RenameColumns,
 from tripflow.operators.combine import GroupCount, Join, Union
 from tripflow.operators.features import AddMinutes, DurationUnits, RequestCount, SlotOfHour, TimeFeatures
 from tripflow.operators.io import DropView, Preview, ReadView, SaveToParquet, SaveToView
-from tripflow.operators.lookup import size_checked
 from tripflow.operators.rows import (
     DedupByKey,
     DistinctRows,
@@ -236,11 +235,10 @@ def join_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_cross(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model candidate paired with every raw vendor text of completed trips.
 
-    The candidate grid is a fixed, small table, so it is the side that is
-    replicated (behind a size check); the vendor texts are de-duplicated with
-    a map-side aggregation first.
+    The candidate grid is a fixed, small table, so Spark replicates it; the
+    vendor texts are de-duplicated with a map-side aggregation first.
     """
-    grid = size_checked(_raw(spark, tables_dir, "tuning_grid"), max_rows=10_000, materialize=False)
+    grid = _raw(spark, tables_dir, "tuning_grid")
     vendors = _raw(spark, tables_dir).select("vendor_id").distinct()
     return Join(vendors, how="cross").transform(grid)
 

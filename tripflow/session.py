@@ -42,6 +42,11 @@ def job_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return f"{shared_dir(spark)}/tripflow/{tag}/{name}"
 
 
+def run_dir(spark: SparkSession) -> str:
+    """Folder of this application's intermediate tables; it may be dropped once the application has ended."""
+    return f"{shared_dir(spark)}/tripflow/runs/{spark.sparkContext.applicationId}"
+
+
 def _file_system(spark: SparkSession, path: str):
     """The file system that ``path`` names (local, HDFS, object store) and the path in its terms."""
     jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -58,6 +63,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(jpath).isDirectory()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a file, or of all files in a folder."""
+    fs, jpath = _file_system(spark, path)
+    return fs.getContentSummary(jpath).getLength()
+
+
 def create_file(spark: SparkSession, path: str) -> None:
     """Creates an empty file."""
     fs, jpath = _file_system(spark, path)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripflow.session import is_folder, stored_bytes
+
 # Columns of the completed-trip files, in file order.
 TRIP_RECORD_COLUMNS = [
     "id", "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count",
@@ -53,24 +55,22 @@ def read_view(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-# Stored bytes per task when a few-file table is spread; small, because the
+# Stored bytes per task when a single-file table is spread; small, because the
 # per-row work after the scan (text parsing, cell kernels) costs far more than reading.
-SPREAD_BYTES_PER_TASK = 1024 * 1024
+SPREAD_BYTES_PER_TASK = 768 * 1024
+# Usual size of a Parquet row group. Larger files hold several, which tasks read side by side.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over more tasks when a single task scans it.
+def spread(df: DataFrame, file_bytes: int) -> DataFrame:
+    """``df``, read from one file of ``file_bytes``, spread round-robin over more tasks.
 
-    A table stored as one unsplittable file is read by one task; spreading
-    it lets the per-row work after the scan use more cores. The task count
-    follows the stored size alone, so it is the same on every cluster. Any
-    other table is left as it is: no shuffle, and filters reach its scan.
+    A row group is read by one task however many tasks the scan has, so a file
+    with a single one keeps all work after the scan in that task. The task
+    count follows the size alone, so it is the same on every cluster.
     """
-    if df.rdd.getNumPartitions() != 1:
-        return df
-    stored_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    target = -(-stored_bytes // SPREAD_BYTES_PER_TASK)
-    if target <= 1:
+    target = -(-file_bytes // SPREAD_BYTES_PER_TASK)
+    if target <= 1 or file_bytes > ROW_GROUP_BYTES:
         return df
     # The always-true test on the partition id is not deterministic, so the
     # optimizer keeps later filters (and the parsing they do) above it, on
@@ -79,5 +79,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``, spread if one task scans it."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+    """Reads the table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A folder of files is read as it is: no shuffle, and filters reach its scan.
+    A table in a single file is spread over more tasks.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    return table if is_folder(spark, path) else spread(table, stored_bytes(spark, path))

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
+from tripflow.session import run_dir
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` to the Parquet folder ``path``, replacing its content, and returns a read of it.
@@ -17,3 +21,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder of this application and returns a read of it.
+
+    What was computed is not computed again, and survives the loss of an
+    executor. All such folders of an application lie in ``run_dir``.
+    """
+    path = f"{run_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
