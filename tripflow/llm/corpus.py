@@ -19,6 +19,7 @@ from tripflow.llm.page_text import extract_text
 from tripflow.llm.piece_tokens import encode_documents
 from tripflow.llm.quality_classifier import score_quality
 from tripflow.llm.quality_rules import apply_rules
+from tripflow.llm.tight_packing import pack_tightly
 from tripflow.llm.vector_search import nearest_vectors
 from tripflow.session import shared_dir
 
@@ -113,3 +114,11 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
         F.col("n_dropped").cast("bigint").alias("n_dropped"),
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def tightly_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed whole into few sequences of 4,096 tokens, with a checksum of each piece."""
+    found = pack_tightly(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
