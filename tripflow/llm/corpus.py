@@ -16,6 +16,7 @@ from tripflow.llm.line_dedup import drop_shared_lines
 from tripflow.llm.near_duplicates import near_duplicate_groups
 from tripflow.llm.packing import pack_documents
 from tripflow.llm.page_text import extract_text
+from tripflow.llm.phrases import mine_phrases
 from tripflow.llm.piece_tokens import encode_documents
 from tripflow.llm.quality_classifier import score_quality
 from tripflow.llm.quality_rules import apply_rules
@@ -122,3 +123,8 @@ def tightly_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
+
+
+def language_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return mine_phrases(read(spark, tables_dir, "documents"))
