@@ -59,12 +59,12 @@ def slices(
 
 
 def map_texts(
-    df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text"
+    df: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text", most: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply ``work`` to bounded slices of ``df``; it returns the columns of ``schema`` by name."""
 
     def run(batches):
-        for batch in slices(batches, column):
+        for batch in slices(batches, column, most):
             yield pa.RecordBatch.from_pydict(work(batch))
 
     return df.mapInArrow(run, schema)

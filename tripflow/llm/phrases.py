@@ -2,11 +2,14 @@
 
 Only phrases found a number of times count, and a phrase cannot be frequent
 unless its parts are. Toivonen's method uses this with few passes over the
-texts: a sample proposes frequent words and pairs; a full pass counts exactly
-these and their negative border, the phrases that are not proposed while all
-their parts are. Where one of the border turns out frequent, longer phrases
-that hold it were not counted yet, and a further pass counts those, until
-nothing new is frequent. Every phrase is counted in one pass and in all texts.
+texts: a sample proposes frequent words and pairs; a full pass counts these and
+their negative border, the phrases that are not proposed while all their parts
+are. Where one of the border turns out frequent, longer phrases that hold it were
+not counted yet, and a further pass counts those, until nothing new is frequent.
+
+Until then phrases go by 64-bit hashes, which are cheap to shuffle. Two phrases with
+one hash can only make more of them look frequent. The last pass counts what looks
+frequent by its text, in all documents, so the counts are exact.
 """
 
 from __future__ import annotations
@@ -14,7 +17,6 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -31,6 +33,8 @@ SAMPLE_OF, PROPOSED_COUNT = 8, 2
 #: Frequent phrases are marked in so many bits, whatever their number. When two phrases share a bit,
 #: one more may be counted; none is missed.
 MARK_BITS, ROW_BITS = 1 << 26, 1 << 15
+#: Bytes of text whose phrases a task holds at once.
+HELD_BYTES = 4_000_000
 BREAKS = r"[.,;:!?\n-\r]+"
 #: Stands for a break between pieces; no word holds a full stop.
 BREAK = "."
@@ -41,18 +45,11 @@ def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
 
-def mark_phrases(phrases: DataFrame, words: int) -> np.ndarray:
-    """The ``phrases`` (``lang, phrase``) of so many words as a table of bits."""
-    @F.pandas_udf("bigint")
-    def place(lang: pd.Series, phrase: pd.Series) -> pd.Series:
-        own = string_hashes(pa.array(lang, pa.string()))
-        parts = pc.list_flatten(pc.split_pattern(pa.array(phrase, pa.string()), " "))
-        each = mix(string_hashes(parts).reshape(-1, words) ^ own[:, None])
-        return pd.Series(reduce(joined, each.T) & np.uint64(MARK_BITS - 1)).astype("int64")
-
-    places = phrases.select(place("lang", "phrase").alias("place"))
-    rows = places.groupBy(F.floor(F.col("place") / ROW_BITS).alias("row")).agg(
-        F.bitmap_construct_agg(F.col("place") % ROW_BITS).alias("bits"))
+def mark(hashes: DataFrame) -> np.ndarray:
+    """The ``hash`` column as a table of bits."""
+    place = F.col("hash").bitwiseAND(MARK_BITS - 1)
+    rows = hashes.groupBy(F.floor(place / ROW_BITS).alias("row")).agg(
+        F.bitmap_construct_agg(place % ROW_BITS).alias("bits"))
     marks = np.zeros(MARK_BITS // 8, np.uint8)
     for row in rows.toLocalIterator():  # 8 MB at most
         marks[row.row * ROW_BITS // 8 :][: ROW_BITS // 8] = np.frombuffer(row.bits, np.uint8)
@@ -64,83 +61,117 @@ def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (marks[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_phrases(docs: DataFrame, passes: list[tuple[np.ndarray | None, np.ndarray | None]], least: int) -> DataFrame:
-    """Phrases of ``docs`` (``text, lang``) that the last pass counts, found ``least`` times or more.
+class Occurrences:
+    """All phrases of some texts: at each word the hashes of those that start there, and whether these exist."""
 
-    A pass is a pair of marks: it counts pairs whose two words are in the first and
-    triples whose two pairs are in the second, unless an earlier pass did. The
-    first pass also counts words. No marks of words let all pairs through, no
-    marks of pairs no triples. Returns ``size``, ``lang``, ``phrase`` and ``n``; size 0
-    holds each language's number of words.
+    def __init__(self, batch: pa.RecordBatch):
+        texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(batch["text"], "")), BREAKS, f" {BREAK} ")
+        words = words_of(texts)
+        langs = pc.fill_null(batch["lang"], "und").dictionary_encode()
+        self.langs, self.vocabulary = langs.dictionary, words.vocabulary
+        own = np.asarray(pc.not_equal(words.vocabulary, BREAK), bool)[words.code]
+        # a last word that belongs to no phrase stands behind every other one
+        self.code = np.append(words.code, 0)
+        self.lang = np.append(np.asarray(langs.indices)[words.row], 0)
+        follows = np.append(words.row[1:] == words.row[:-1], [False, False])[: len(own) + 1]
+        word = np.append(own, False)
+        pair = word & follows & np.roll(word, -1)
+        self.exists = word, pair, pair & np.roll(pair, -1)
+        single = mix(string_hashes(words.vocabulary)[words.code] ^ string_hashes(self.langs)[self.lang[:-1]])
+        single = np.append(single, np.uint64(0))
+        double = joined(single, np.roll(single, -1))
+        self.hashes = single, double, joined(double, np.roll(single, -2))
+
+    def within(self, size: int, marks: np.ndarray | None) -> np.ndarray:
+        """Where a phrase one word longer than ``size`` starts both of whose parts of that size are marked."""
+        if marks is None:
+            return self.exists[size]
+        parts = marked(marks, self.hashes[size - 1])
+        return self.exists[size] & parts & np.roll(parts, -1)
+
+
+#: What a pass counts: pairs of marked words and triples of marked pairs. Without marks all pairs, and no triples.
+Pass = tuple[np.ndarray | None, np.ndarray | None]
+
+
+def count_hashes(docs: DataFrame, passes: list[Pass], least: int) -> DataFrame:
+    """Hashes of the phrases that the last pass counts and no earlier one did, found ``least`` times or more.
+
+    The first pass also counts words. Returns ``size``, ``hash`` and ``n``.
     """
     held = shared(docs.sparkSession, passes)
 
     def count(batch: pa.RecordBatch) -> dict:
-        passes = held()
-        texts = pc.replace_substring_regex(pc.ascii_lower(pc.fill_null(batch["text"], "")), BREAKS, f" {BREAK} ")
-        words = words_of(texts)
-        langs = pc.fill_null(batch["lang"], "und").dictionary_encode()
-        lang, names = np.asarray(langs.indices)[words.row].astype(np.int64), langs.dictionary
-        code, size = words.code, max(len(words.vocabulary), 1)
-        is_word = np.asarray(pc.not_equal(words.vocabulary, BREAK))[code] if len(code) else np.zeros(0, bool)
-        found = []
+        passes, found = held(), Occurrences(batch)
+        counted = []
+        for size in range(3):
+            if size == 0:
+                at = found.exists[0] if len(passes) == 1 else np.zeros(0, bool)
+            elif size == 2 and passes[-1][1] is None:
+                continue
+            else:
+                *earlier, at = (found.within(size, marks[size - 1]) for marks in passes)
+                at = reduce(lambda now, before: now & ~before, earlier, at)
+            hashes, n = np.unique(found.hashes[size][: len(at)][at], return_counts=True)
+            counted.append((np.full(len(n), size + 1, np.int32), hashes.view(np.int64), n))
+        sizes, hashes, n = map(np.concatenate, zip(*counted, strict=True))
+        return {"size": sizes, "hash": hashes, "n": n}
+
+    counts = map_texts(docs.select("text", "lang"), count, "size int, hash bigint, n bigint", most=HELD_BYTES)
+    return counts.groupBy("size", "hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def count_texts(docs: DataFrame, passes: list[Pass], frequent: list[np.ndarray], least: int) -> DataFrame:
+    """Exact counts of the phrases marked as ``frequent`` (words, pairs, triples), from ``least`` on.
+
+    Triples of frequent pairs that no pass has counted are counted here too.
+    Returns ``size``, ``lang``, ``phrase`` and ``n``; size 0 holds each language's number of words.
+    """
+    held = shared(docs.sparkSession, (passes, frequent))
 
-        def tally(keys: np.ndarray, at: np.ndarray, length: int) -> None:
-            """Count equal keys of the phrases of ``length`` words that start at ``at``."""
+    def count(batch: pa.RecordBatch) -> dict:
+        (passes, frequent), found = held(), Occurrences(batch)
+        chosen = [exists & marked(marks, hashes) for exists, marks, hashes in
+                  zip(found.exists, frequent, found.hashes, strict=True)]
+        uncounted = reduce(lambda now, marks: now & ~found.within(2, marks[1]), passes, found.within(2, frequent[1]))
+        chosen[2] |= uncounted
+        words = np.bincount(found.lang[found.exists[0]], minlength=len(found.langs))
+        rows = [(np.zeros(len(words), np.int32), found.langs, pa.array([""] * len(words), pa.string()), words)]
+        for size, at in enumerate(map(np.flatnonzero, chosen), 1):
+            keys = found.lang[at].astype(np.int64)
+            for k in range(size):  # numbers of the distinct beginnings, so that keys stay small
+                keys = keys * len(found.vocabulary) + found.code[at + k]
+                if k < size - 1:
+                    keys = np.unique(keys, return_inverse=True)[1]
             _, first, n = np.unique(keys, return_index=True, return_counts=True)
-            parts = [words.vocabulary.take(pa.array(code[at[first] + k])) for k in range(length)]
-            text = pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(n), pa.string())
-            found.append((np.full(len(n), length, np.int32), names.take(pa.array(lang[at[first]])), text, n))
-
-        def new(tests: list[np.ndarray]) -> np.ndarray:
-            return tests[-1] & ~reduce(np.logical_or, tests[:-1], np.zeros(len(tests[-1]), bool))
-
-        if len(passes) == 1:
-            at = np.flatnonzero(is_word)
-            tally(lang[at], at, 0)
-            tally(lang[at] * size + code[at], at, 1)
-        if len(code) > 1:
-            hashes = mix(string_hashes(words.vocabulary)[code] ^ string_hashes(names)[lang])
-            together = is_word[:-1] & is_word[1:] & (words.row[:-1] == words.row[1:])
-            inside = [np.ones(len(code), bool) if marks is None else marked(marks, hashes) for marks, _ in passes]
-            pair_keys = (lang[:-1] * size + code[:-1]) * size + code[1:]
-            at = np.flatnonzero(together & new([w[:-1] & w[1:] for w in inside]))
-            tally(pair_keys[at], at, 2)
-            if passes[-1][1] is not None:
-                pairs = joined(hashes[:-1], hashes[1:])
-                inside = [marked(marks, pairs) & together for _, marks in passes]
-                at = np.flatnonzero(new([p[:-1] & p[1:] for p in inside]))
-                _, pair = np.unique(pair_keys[at], return_inverse=True)
-                tally(pair * size + code[at + 2], at, 3)
-        columns = zip(*found, strict=True) if found else [[]] * 4
-        sizes, langs, texts, counts = map(list, columns)
-        return {
-            "size": pa.array(np.concatenate([np.zeros(0, np.int32), *sizes]), pa.int32()),
-            "lang": pa.chunked_array(langs, pa.string()).combine_chunks(),
-            "phrase": pa.chunked_array(texts, pa.string()).combine_chunks(),
-            "n": pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64()),
-        }
-
-    counts = map_texts(docs.select("text", "lang"), count, "size int, lang string, phrase string, n bigint")
+            parts = [found.vocabulary.take(pa.array(found.code[at[first] + k])) for k in range(size)]
+            text = pc.binary_join_element_wise(*parts, " ")
+            rows.append((np.full(len(n), size, np.int32), found.langs.take(pa.array(found.lang[at[first]])), text, n))
+        sizes, langs, texts, n = zip(*rows, strict=True)
+        return {"size": np.concatenate(sizes), "lang": pa.concat_arrays(langs), "phrase": pa.concat_arrays(texts),
+                "n": np.concatenate(n)}
+
+    schema = "size int, lang string, phrase string, n bigint"
+    counts = map_texts(docs.select("text", "lang"), count, schema, most=HELD_BYTES)
     counts = counts.groupBy("size", "lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
-    """All phrases of one to three words found ``min_count`` times or more, with their exact counts."""
-    def marks(phrases: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        return tuple(mark_phrases(phrases.where(F.col("size") == words), words) for words in (1, 2))
+    """All phrases of one to three words found ``min_count`` times or more; see ``count_texts``."""
+    def marks(found: list[DataFrame]) -> list[np.ndarray]:
+        hashes = reduce(DataFrame.unionAll, found)
+        return [mark(hashes.where(F.col("size") == size)) for size in (1, 2, 3)]
 
     sample = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLE_OF)) == 0)
-    passes = [marks(stored(count_phrases(sample, [(None, None)], PROPOSED_COUNT), "proposed-phrases"))]
-    counts = None
+    words, pairs, _ = marks([stored(count_hashes(sample, [(None, None)], PROPOSED_COUNT), "proposed-phrases")])
+    passes, found = [(words, pairs)], []
     while True:
-        found = stored(count_phrases(docs, passes, min_count), "phrases")
-        counts = found if counts is None else counts.unionAll(found)
-        frequent = marks(counts)
-        if not any((now & ~before).any() for now, before in zip(frequent, passes[-1], strict=True)):
-            return counts
-        passes.append(frequent)
+        found.append(stored(count_hashes(docs, passes, min_count), "phrase-hashes"))
+        frequent = marks(found)
+        if not (frequent[0] & ~passes[-1][0]).any():  # all pairs of frequent words are counted
+            return stored(count_texts(docs, passes, frequent, min_count), "phrases")
+        passes.append((frequent[0], frequent[1]))
 
 
 def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
