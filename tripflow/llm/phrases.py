@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.llm.batches import map_texts, mix, shared, stored, string_hashes, words_of
+from tripflow.llm.batches import map_texts, mix, stored, string_hashes, words_of
 
 MIN_COUNT = 10
 TOP = 2000
@@ -34,7 +34,7 @@ SAMPLE_OF, PROPOSED_COUNT = 8, 2
 #: one more may be counted; none is missed.
 MARK_BITS, ROW_BITS = 1 << 26, 1 << 15
 #: Bytes of text whose phrases a task holds at once.
-HELD_BYTES = 4_000_000
+HELD_BYTES = 2_000_000
 BREAKS = r"[.,;:!?\n-\r]+"
 #: Stands for a break between pieces; no word holds a full stop.
 BREAK = "."
@@ -71,8 +71,8 @@ class Occurrences:
         self.langs, self.vocabulary = langs.dictionary, words.vocabulary
         own = np.asarray(pc.not_equal(words.vocabulary, BREAK), bool)[words.code]
         # a last word that belongs to no phrase stands behind every other one
-        self.code = np.append(words.code, 0)
-        self.lang = np.append(np.asarray(langs.indices)[words.row], 0)
+        self.code = np.append(words.code, 0).astype(np.int32)
+        self.lang = np.append(np.asarray(langs.indices, np.int32)[words.row], np.int32(0))
         follows = np.append(words.row[1:] == words.row[:-1], [False, False])[: len(own) + 1]
         word = np.append(own, False)
         pair = word & follows & np.roll(word, -1)
@@ -99,10 +99,10 @@ def count_hashes(docs: DataFrame, passes: list[Pass], least: int) -> DataFrame:
 
     The first pass also counts words. Returns ``size``, ``hash`` and ``n``.
     """
-    held = shared(docs.sparkSession, passes)
+    held = docs.sparkSession.sparkContext.broadcast(passes)
 
     def count(batch: pa.RecordBatch) -> dict:
-        passes, found = held(), Occurrences(batch)
+        passes, found = held.value, Occurrences(batch)
         counted = []
         for size in range(3):
             if size == 0:
@@ -127,10 +127,10 @@ def count_texts(docs: DataFrame, passes: list[Pass], frequent: list[np.ndarray],
     Triples of frequent pairs that no pass has counted are counted here too.
     Returns ``size``, ``lang``, ``phrase`` and ``n``; size 0 holds each language's number of words.
     """
-    held = shared(docs.sparkSession, (passes, frequent))
+    held = docs.sparkSession.sparkContext.broadcast((passes, frequent))
 
     def count(batch: pa.RecordBatch) -> dict:
-        (passes, frequent), found = held(), Occurrences(batch)
+        (passes, frequent), found = held.value, Occurrences(batch)
         chosen = [exists & marked(marks, hashes) for exists, marks, hashes in
                   zip(found.exists, frequent, found.hashes, strict=True)]
         uncounted = reduce(lambda now, marks: now & ~found.within(2, marks[1]), passes, found.within(2, frequent[1]))
