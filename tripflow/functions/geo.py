@@ -197,6 +197,15 @@ def _centre_distance_udf():
     return F.pandas_udf(centre_distance, T.DoubleType()).asNondeterministic()
 
 
+@functools.lru_cache(maxsize=None)
+def _centre_udf():
+    def centre(ids: pd.Series) -> pd.DataFrame:
+        lat, lon = cell_centres(ids.to_numpy(np.int64, na_value=0))
+        return pd.DataFrame({"lat": np.degrees(lat), "lon": np.degrees(lon)})
+
+    return F.pandas_udf(centre, "lat double, lon double").asNondeterministic()
+
+
 def cell_id(lat: Column | str, lon: Column | str, level: int) -> Column:
     """The S2 cell id (bigint) of a point at ``level``; NULL for a missing or out-of-range point."""
     level = _check_level(level)
@@ -237,6 +246,11 @@ def cell_distance(token_a: Column | str, token_b: Column | str, decimals: int |
     return dist if decimals is None else F.round(dist, decimals)
 
 
+def cell_centre(token: Column | str) -> Column:
+    """Centre of the cell with this token, as a struct of ``lat`` and ``lon`` in degrees."""
+    return _centre_udf()(token_to_id(token))
+
+
 def parent_token(token: Column | str, level: int) -> Column:
     """Token of the ancestor at ``level`` of the cell named by ``token`` (the same cell if it is no finer)."""
     level = _check_level(level)
