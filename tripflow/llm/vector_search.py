@@ -195,11 +195,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_colum
         a_norm, b_norm = np.sqrt((a * a).sum(axis=1)), np.sqrt((b * b).sum(axis=1))
         rough = (a @ b.T) / b_norm
         most = min(k + 1, len(b))
-        best = np.argpartition(-rough, most - 1, axis=1)[:, :most]
-        row = np.repeat(np.arange(len(a)), most)
-        at = best.ravel()
-        score = (a[row] * b[at]).sum(axis=1) / (a_norm[row] * b_norm[at])
-        return pd.DataFrame({"query": probing["id"].to_numpy()[row], "id": own["id"].to_numpy()[at], "score": score})
+        last = -np.partition(-rough, most - 1, axis=1)[:, most - 1 :][:, :1]
+        row, at = np.nonzero(rough >= last - 1e-9 * a_norm[:, None])  # all that may share the last place
+        score, ids = (a[row] * b[at]).sum(axis=1) / (a_norm[row] * b_norm[at]), own["id"].to_numpy()[at]
+        order = np.lexsort((ids, -score, row))
+        place = np.arange(len(row)) - np.searchsorted(row, row)  # rows stay in order
+        chosen = order[place < most]
+        return pd.DataFrame({"query": probing["id"].to_numpy()[row[chosen]], "id": ids[chosen], "score": score[chosen]})
 
     keys = ["list", "p", "q"]
     found = (
