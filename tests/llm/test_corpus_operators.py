@@ -363,3 +363,30 @@ def test_a_query_in_a_tiny_list_still_gets_all_answers(spark, monkeypatch):
     vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
     found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
     assert len(found) == 5 and found[0].vec_id == 150
+
+
+def test_equal_scores_go_by_the_smaller_id(spark):
+    # vectors of one direction and different lengths, all equally near
+    rows = [(0, [1.0, 1.0, 0.0])] + [(i, [float(i % 4 + 1)] * 2 + [0.0]) for i in range(1, 24)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    order = sorted(range(1, 24), key=lambda i: (-np.dot(rows[0][1], rows[i][1]) / (
+        np.sqrt(np.dot(rows[0][1], rows[0][1])) * np.sqrt(np.dot(rows[i][1], rows[i][1]))), i))
+    assert [r.vec_id for r in found] == order[:5]
+
+
+def test_pages_keep_articles_that_are_named_like_furniture():
+    text = "The committee met on Monday and talked about the new bridge for several hours."
+    side = "<div class='sidebar'>" + "<p>Other things to read.</p>" * 3 + "</div>"
+    main = page_text.main_text
+    assert main(f"<body><div class='single comments-open'><article><p>{text}</p></article></div></body>") == text
+    assert main(f"<body><div class='post comments-open'><p>{text}</p></div>{side}</body>") == text
+    short = f"<section><h2>{text}</h2><p>Yes.</p><p>No, it is not.</p></section>"
+    assert main(f"<body><nav><a href='/'>Home</a></nav>{short}</body>") == f"{text}\nYes.\nNo, it is not."
+    found = main(f"<body><article><p>{text}</p><section class='search'><p>They searched the river.</p></section></article></body>")
+    assert found == f"{text}\nThey searched the river."
+    card = "<a href='/x'><h3>Next story</h3><p>What happened to the old bridge after the flood of last spring.</p></a>"
+    cards = f"<div>{card * 3}</div>"
+    assert main(f"<body><div><p>{text}</p><p>{text}</p></div>{cards}</body>") == f"{text}\n{text}"
+    comments = "<div id='comments'><p>Nice article, thank you for all of it.</p></div>"
+    assert main(f"<body><article><p>{text}</p>{comments}</article></body>") == text

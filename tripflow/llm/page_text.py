@@ -41,16 +41,29 @@ UNSEEN = frozenset("head button select video audio".split())
 #: Elements that rarely belong to an article.
 FURNITURE = frozenset("nav aside footer form menu dialog fieldset".split())
 ROLES = re.compile(r"navigation|banner|contentinfo|complementary|search|dialog|alert|menu", re.IGNORECASE)
-#: Words of class and id names that mark menus, adverts, notices and comments.
-NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|"
+#: Words of class and id names that mark menus, adverts and notices wherever they stand.
+SURE_NAMES = (
+    r"ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|aside|"
     r"footer|masthead|topbar|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|sign-?up|"
-    r"login|share|sharing|social|related|recommend\w*|comments?|discussion|disqus|replies|respond|widget|toolbar|"
-    r"pagination|pager|skip|search)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"login|share|sharing|social|related|recommend\w*|pagination|pager"
 )
+#: Words that mark furniture of the page, but can be a subject inside an article.
+PAGE_NAMES = r"side|widget|toolbar|skip|search"
+
+
+def _named(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])", re.IGNORECASE)
+
+
+NAMES, ARTICLE_NAMES = _named(f"{SURE_NAMES}|{PAGE_NAMES}"), _named(SURE_NAMES)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
-READERS = re.compile(r"(?:^|[\s_-])(?:comments?|discussion|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+#: Whole class and id names of readers' comments; "comments-open" tells of an article that takes some.
+READERS = re.compile(
+    r"(?:^|\s)(?:(?:(?:post|article|entry|page|reader|user|blog)s?[_-]?)?comments?"
+    r"(?:[_-]?(?:area|section|list|wrap\w*|container|thread|box|block|body|content))?|disqus\w*|replies|respond|responses)(?:$|\s)",
+    re.IGNORECASE,
+)
+LINK = re.compile(r"\bhref\b", re.IGNORECASE)
 #: Share of the page's unlinked text by which furniture is a frame around the article. Readers' comments can be
 #: longer than the article, so theirs is higher.
 FRAME, READERS_FRAME = 0.5, 0.9
@@ -100,17 +113,15 @@ def _furniture(name: str, attributes: str, within: Element) -> tuple[bool, float
             return True, 0.0
         if any(key in ("class", "id") and READERS.search(value) for key, value in found):
             return False, READERS_FRAME
-    if name in FURNITURE:
+    up = within
+    while up is not None and up.name not in ARTICLES:
+        up = up.parent
+    if name in FURNITURE or (name == "header" and up is None):  # the header of an article holds its title
         return False, FRAME
-    if name == "header":  # the header of an article holds its title
-        up = within
-        while up is not None and up.name not in ("article", "main"):
-            up = up.parent
-        if up is None:
-            return False, FRAME
     if name in ("html", "body", "article", "main"):
         return False, 0.0
-    named = any((ROLES if key == "role" else NAMES).search(value) for key, value in found)
+    names = NAMES if up is None else ARTICLE_NAMES
+    named = any((ROLES if key == "role" else names).search(value) for key, value in found)
     return False, FRAME if named else 0.0
 
 
@@ -118,7 +129,7 @@ def parse(page: str) -> Element:
     """The tree of block elements; a paragraph or list item left open ends where the next one starts."""
     root = node = Element("#page", None, False)
     text: list[str] = []
-    in_link, at = 0, 0
+    link, at = None, 0  # the block that the open link began in
 
     def end_block():
         joined = " ".join(entities.unescape("".join(text)).split()) if text else ""
@@ -131,7 +142,7 @@ def parse(page: str) -> Element:
             text.append(piece)
             n = len(piece.strip())
             node.chars += n
-            if in_link:
+            if link is not None:
                 node.link_chars += n
 
     for found in TOKEN.finditer(page):
@@ -145,17 +156,19 @@ def parse(page: str) -> Element:
             if name == "br":
                 add(" ")
             elif name == "a":
-                in_link = 0 if found[2] else 1
-                node.links += not found[2]
+                link = None if found[2] or not LINK.search(found[4]) else node
+                node.links += link is not None
             continue
         end_block()
-        in_link = 0
         if found[2]:
-            up = node
+            up, ends = node, False
             while up.name not in (name, "#page"):
+                ends |= up is link
                 up = up.parent
             if up.name == name:
                 node = up.parent
+                if ends or up is link:  # a link left open ends with its block
+                    link = None
             continue
         if node.name == "p":
             node = node.parent
@@ -257,7 +270,11 @@ def weigh(nodes: list[Element]) -> None:
         node.sum = own + sum(c.density for c in node.children if isinstance(c, Element) and not c.skipped)
 
 
-def _texts(node: Element, article: Element, path: list[Element]) -> list[str]:
+def _lists_links(node: Element) -> bool:
+    return node.links > 2 and node.link_chars > 0.7 * node.chars
+
+
+def _texts(node: Element, article: Element | None, path: list[Element]) -> list[str]:
     """The blocks of ``node``, without lists of links unless these are in ``article``, to which ``path`` leads."""
     found, stack = [], [(node, False)]
     while stack:
@@ -266,7 +283,7 @@ def _texts(node: Element, article: Element, path: list[Element]) -> list[str]:
             found.append(item)
         elif not item.skipped:
             within = within or item is article
-            if within or item.links <= 2 or item.link_chars <= 0.7 * item.chars or item in path:
+            if within or item in path or not _lists_links(item):
                 stack += [(c, within) for c in reversed(item.children)]
     return found
 
@@ -291,15 +308,20 @@ def main_text(page: str | None) -> str:
         article = next((n for n in reversed(marked) if n.name == "article"), marked[-1])
         return "\n".join(_texts(marked[-1], article, path))
     threshold = min(n.density for n in path)
+    siblings = best.parent.children if best.parent is not None else []
+    beside = {id(c) for c in siblings if isinstance(c, str) or not (c.links or c.skipped)}  # short, but of one piece with it
+    article = best if best.parent is not None and best.name not in ("html", "body") else None
     lines, stack = [], [path[-1]]
     while stack:
         node = stack.pop()
         if isinstance(node, str):
-            if len(node) >= threshold:
+            if len(node) >= threshold or id(node) in beside:
                 lines.append(node)
-        elif node is best or (node not in path and node.density >= threshold) or re.fullmatch("h[1-6]", node.name):
-            lines += _texts(node, best, path)
-        elif not node.skipped:
+        elif node is best or id(node) in beside or (node not in path and node.density >= threshold) or (
+            re.fullmatch("h[1-6]", node.name)
+        ):
+            lines += _texts(node, article, path)
+        elif not node.skipped and (node in path or not _lists_links(node)):
             stack += reversed(node.children)
     return "\n".join(lines)
 
