@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pickle
 import sys
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,7 @@ import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.session import shared_dir
+from tripflow.sources.sinks import write_intermediate
 
 #: Bytes of text worked on at once; bounds a task's memory whatever the batch holds.
 SLICE_BYTES = 8_000_000
@@ -27,10 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     Work above it is done once and survives the loss of an executor.
     """
-    spark = df.sparkSession
-    path = f"{shared_dir(spark)}/tripflow/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_intermediate(df, name)
 
 
 def shared(spark: SparkSession, model: object) -> Callable[[], object]:
