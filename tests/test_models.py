@@ -193,7 +193,7 @@ def test_half_saved_model_is_ignored(spark, sf0001):
     runs.train_all(spark, sf0001).collect()
     path = job_dir(spark, sf0001, "model")
     good = models.saved_model(spark, path)
-    spark.createDataFrame([(1,)], "a int").write.parquet(f"{path}/99999999999999999999/metadata")
+    spark.createDataFrame([(1,)], "a int").write.mode("overwrite").parquet(f"{path}/99999999999999999999/metadata")
     assert models.saved_model(spark, path) == good
     assert runs.predict_all(spark, sf0001).count() > 0
 
