@@ -121,7 +121,7 @@ def tightly_packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents packed whole into few sequences of 4,096 tokens, with a checksum of each piece."""
     found = pack_tightly(read(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return found.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+        "doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
     )
 
 
