@@ -84,12 +84,14 @@ def calibrated_ranges(scored: DataFrame, share: float = RANGE_SHARE, least: int
             starts.append(leaf.prediction)
             held = 0
         held += leaf.n
+    if not starts:
+        return []
     if len(starts) > 1 and held < least:
         starts.pop()
     tails = [(1 - share) / 2, (1 + share) / 2]
-    ranges = scored.groupBy(F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("prediction")))
-                            .alias("start")).agg(F.percentile_approx(LABEL, tails, 10_000).alias("ends")) if starts else None
-    return sorted((r.start, max(0.0, float(r.ends[0])), max(0.0, float(r.ends[1]))) for r in ranges.collect()) if starts else []
+    start = F.array_max(F.filter(F.array(*map(F.lit, starts)), lambda s: s <= F.col("prediction")))
+    ranges = scored.groupBy(start.alias("start")).agg(F.percentile_approx(LABEL, tails, 10_000).alias("ends"))
+    return sorted((r.start, *(max(0.0, float(end)) for end in r.ends)) for r in ranges.collect())
 
 
 def range_of(prediction: Column, ranges: list[tuple]) -> tuple[Column, Column]:
