@@ -180,7 +180,8 @@ def test_pieces_equal_the_library(spark, odd, none):
     path = tokenizer("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
     texts = ["", " ", "  a   b ", "\n\n x\n y", "naïve café 東京 \U0001f600 ▁x", "<s> </s> <0x41>", "aaaaaaaaaaaaaaa" * 9,
-             "Don't stop; it's 3.14159 — really?!", "\x00\x01 tab\tend", " " * 70 + "x", sentence(5, 3000, "etaoinshrdlu ,.")]
+             "Don't stop; it's 3.14159 — really?!", "\x00\x01 tab\tend", " " * 70 + "x", sentence(5, 3000, "etaoinshrdlu ,."),
+             "".join(random.Random(8).choices("etaoinshrdlu", k=100_000))]
     encoder = PieceEncoder(path)
     flat, counts = encoder.encode(pa.array(texts))
     at = 0

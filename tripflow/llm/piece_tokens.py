@@ -60,6 +60,7 @@ class PieceEncoder:
                     self.matches.add_word(piece, piece)
         self.matches.make_automaton()
         self.letters = {piece for piece in self.ids if len(piece) == 1}
+        self.longest = max(map(len, self.ids), default=1)
         self.words: dict[str, bytes] = {}
         self.fits: dict[tuple[str, str], bool] = {}
 
@@ -109,12 +110,12 @@ class PieceEncoder:
             last = piece
         else:
             return longest
-        found, failed, end = ["", *longest[:good]], 0, len(text)
+        found, failed, end = ["", *longest[:good]], bytearray(len(text) // 8 + 1), len(text)
         at = sum(map(len, found))
         while at < end:
             last = found[-1]
             while piece and (
-                failed >> (at + len(piece)) & 1
+                failed[at + len(piece) >> 3] >> (at + len(piece) & 7) & 1
                 or piece not in self.ids
                 or not (fits.get((last, piece)) or self.compatible(last, piece))
             ):
@@ -123,9 +124,9 @@ class PieceEncoder:
                 found.append(piece)
                 at += len(piece)
                 if at < end:
-                    piece = next(self.matches.iter_long(text, at))[1]
+                    piece = next(self.matches.iter_long(text[at : at + self.longest]))[1]
             else:
-                failed |= 1 << at
+                failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 at -= len(piece)
         return found[1:]
