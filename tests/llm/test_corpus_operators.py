@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import subprocess
 import sys
@@ -294,11 +295,16 @@ def test_shared_lines_go_and_come_back(spark, odd, none):
     shared = "This line stands in MANY documents."
     texts = {i: f"{sentence(i, 8)}\n {shared}\t\nshort\nshort" for i in range(5)} | {7: shared.lower(), 8: None, 9: "", 10: f"{shared}\n{shared}"}
     docs = table(spark, [(i, t, "en") for i, t in texts.items()])
-    index = line_dedup.LineIndex(spark, f"{shared_dir(spark)}/test-lines-{os.getpid()}")
+    path = f"{shared_dir(spark)}/test-lines-{os.getpid()}"
+    index = line_dedup.LineIndex(spark, path)
     index.add(docs.where("doc_id < 3"))
+    index = line_dedup.LineIndex(spark, path)
     index.add(docs.where("doc_id >= 3"))
     got = {r.doc_id: r.text or "" for r in index.clean(docs).collect()}
     assert got == brute_clean(texts)
+    docs.limit(0).write.parquet(f"{path}/step-000000003/references")  # a change that broke off
+    index = line_dedup.LineIndex(spark, path)
+    assert {r.doc_id: r.text or "" for r in index.clean(docs).collect()} == got
     index.remove(docs.where("doc_id NOT IN (1, 2)"))
     left = docs.where("doc_id IN (1, 2)")
     assert {r.doc_id: r.text for r in index.clean(left).collect()} == {i: texts[i] for i in (1, 2)}
@@ -306,6 +312,13 @@ def test_shared_lines_go_and_come_back(spark, odd, none):
     assert line_dedup.drop_shared_lines(none, shared_dir(spark)).count() == 0
 
 
+def test_counts_of_lines_leave_other_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a\nb", "mine")], "doc_id bigint, text string, n_lines string")
+    found = line_dedup.drop_shared_lines(docs, shared_dir(spark), ("lines", "dropped"))
+    assert found.columns == ["doc_id", "text", "n_lines", "lines", "dropped"]
+    assert tuple(found.first()) == (1, "a\nb", "mine", 2, 0)
+
+
 def test_cuckoo_filter_takes_keys_back():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     held = line_dedup.CuckooFilter(20_000)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import slices, stored
+from tripflow.session import folder_names, path_exists
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -127,6 +128,9 @@ def _refilter(key, keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
 class LineIndex:
     """Which documents hold which lines, kept in a folder of the shared store.
 
+    A folder that holds an index already is gone on with; ``min_docs`` and
+    ``shards`` must be the ones it was made with. Each change is a numbered step,
+    which counts once its filters are written, so a change that broke off leaves no trace.
     ``add`` and ``remove`` take documents (``doc_id, text``); ``clean`` drops
     the lines that at least ``min_docs`` indexed documents share, except in the
     largest doc_id holding them. A document is counted once for a line however
@@ -135,21 +139,28 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, path: str, min_docs: int = MIN_DOCS, shards: int = SHARDS):
         self.spark, self.path, self.min_docs, self.shards = spark, path, min_docs, shards
-        self.ledger: list[str] = []
         self.repeated = spark.createDataFrame([], "hi bigint, lo bigint, keeper bigint")
         self.filters = spark.createDataFrame([], "shard int, cells binary")
+        begun = sorted(name for name in folder_names(spark, path) if name.startswith("step-"))
+        done = [f"{path}/{name}" for name in begun if path_exists(spark, f"{path}/{name}/filters/_SUCCESS")]
+        self.steps = int(begun[-1].removeprefix("step-")) if begun else 0
+        self.ledger = [f"{step}/references" for step in done]
+        if done:
+            self.repeated = spark.read.parquet(f"{done[-1]}/repeated")
+            self.filters = spark.read.parquet(f"{done[-1]}/filters")
 
     def _write(self, df: DataFrame, name: str) -> str:
-        path = f"{self.path}/{name}-{uuid.uuid4().hex}"
+        path = f"{self.path}/step-{self.steps:09d}/{name}"
         df.write.parquet(path)
         return path
 
     def _change(self, lines: DataFrame, change: int) -> None:
+        self.steps += 1
         held = lines.where("doc_id IS NOT NULL").select("hi", "lo", "doc_id").distinct()
-        self.ledger.append(self._write(held.withColumn("change", F.lit(change)), "references"))
-        references = self.spark.read.parquet(*self.ledger)
-        if len(self.ledger) > 1:
-            touched = self.spark.read.parquet(self.ledger[-1]).select("hi", "lo").distinct()
+        ledger = [*self.ledger, self._write(held.withColumn("change", F.lit(change)), "references")]
+        references = self.spark.read.parquet(*ledger)
+        if len(ledger) > 1:
+            touched = self.spark.read.parquet(ledger[-1]).select("hi", "lo").distinct()
             references = (
                 references.join(touched, ["hi", "lo"], "left_semi")
                 .groupBy("hi", "lo", "doc_id")
@@ -162,7 +173,7 @@ class LineIndex:
             .where(F.col("n_docs") >= self.min_docs)
             .select("hi", "lo", "keeper")
         )
-        if len(self.ledger) > 1:
+        if len(ledger) > 1:
             over = over.unionByName(self.repeated.join(touched, ["hi", "lo"], "left_anti"))
         over = self.spark.read.parquet(self._write(over, "repeated"))
         before = self.repeated.select("hi", "lo", F.lit(1).alias("old"))
@@ -175,7 +186,7 @@ class LineIndex:
         filters = changes.groupBy("shard").cogroup(self.filters.groupBy("shard"))
         filters = filters.applyInPandas(_refilter, "shard int, cells binary")
         self.filters = self.spark.read.parquet(self._write(filters, "filters"))
-        self.repeated = over
+        self.ledger, self.repeated = ledger, over
 
     def add(self, docs: DataFrame) -> None:
         self._change(line_keys(docs), 1)
@@ -205,10 +216,12 @@ class LineIndex:
 
         return lines.mapInArrow(probe, lines.schema)
 
-    def clean(self, docs: DataFrame, lines: DataFrame | None = None) -> DataFrame:
-        """``docs`` with shared lines taken out of ``text``, plus ``n_lines`` and ``n_dropped``.
+    def clean(
+        self, docs: DataFrame, lines: DataFrame | None = None, counts: tuple[str, str] = ("n_lines", "n_dropped")
+    ) -> DataFrame:
+        """``docs`` with shared lines taken out of ``text``, plus the numbers of its lines and of those dropped.
 
-        All other columns of ``docs`` stay. A null or empty text is one empty line.
+        ``counts`` names these two; they replace columns of ``docs`` with such names, all others stay. A null or empty text is one empty line.
         ``lines`` may pass the result of ``line_keys(docs)`` if it is at hand.
         """
         lines = line_keys(docs) if lines is None else lines
@@ -226,15 +239,15 @@ class LineIndex:
         found = (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__text"))
         return docs.join(dropped, found, "left").select(
             *(F.when(F.col("__lines").isNull(), F.col("text")).otherwise(kept).alias("text")
-              if c == "text" else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")),
-            F.size(own).alias("n_lines"),
-            F.coalesce(F.size("__lines"), F.lit(0)).alias("n_dropped"),
+              if c == "text" else docs[c] for c in docs.columns if c not in counts),
+            F.size(own).alias(counts[0]),
+            F.coalesce(F.size("__lines"), F.lit(0)).alias(counts[1]),
         )
 
 
-def drop_shared_lines(docs: DataFrame, path: str) -> DataFrame:
-    """Index the documents in a new folder below ``path`` and clean them all."""
+def drop_shared_lines(docs: DataFrame, path: str, counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
+    """Index the documents in a new folder below ``path`` and clean them all; ``counts`` as in ``LineIndex.clean``."""
     index = LineIndex(docs.sparkSession, f"{path}/lines-{uuid.uuid4().hex}")
     lines = stored(line_keys(docs), "line-keys")
     index._change(lines, 1)
-    return index.clean(docs, lines)
+    return index.clean(docs, lines, counts)

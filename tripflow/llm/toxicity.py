@@ -88,7 +88,8 @@ def typical_words(texts: DataFrame) -> list[list[str]]:
     """Words and beginnings that mark the toxic among ``texts`` (``text, toxic``), by steps of ``CONTEXTS``.
 
     A word must occur before different words, so that copies of one text do
-    not make all its words typical.
+    not make all its words typical. All that are found count; there are no more
+    than the words of ``texts``, which are to be a bounded sample.
     """
     counts = (
         texts.select("text", "toxic")
@@ -101,7 +102,7 @@ def typical_words(texts: DataFrame) -> list[list[str]]:
         return [[] for _ in CONTEXTS]
     ratio = (F.col("t") / whole[0]) / ((F.col("c") + 0.5) / whole[1])
     found = counts.where((F.col("kinds") >= CONTEXTS[0]) & (ratio >= MIN_RATIO) & (F.length("word") > 2))
-    rows = found.orderBy(F.desc("kinds"), "word").limit(FIT_TEXTS).collect()
+    rows = found.orderBy(F.desc("kinds"), "word").collect()
     ends = [*CONTEXTS[1:], 64]
     return [[r.word for r in rows if low <= r.kinds < end] for low, end in zip(CONTEXTS, ends, strict=True)]
 
