@@ -43,7 +43,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that others share; ``n_chars`` follows the text."""
-    found = drop_shared_lines(docs, f"{shared_dir(spark)}/tripflow").select(*docs.columns)
+    unused = max(docs.columns, key=len)  # a longer name is none of theirs
+    counts = f"{unused}_lines", f"{unused}_dropped"
+    found = drop_shared_lines(docs, f"{shared_dir(spark)}/tripflow", counts).select(*docs.columns)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
