@@ -26,3 +26,12 @@ def test_any_window_reads_its_own_folders_only(spark, sf001, tmp_path):
         assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
         read = {name.split("area=")[1].split("/")[0] for name in found.select("_metadata.file_path").distinct().toPandas()["file_path"]}
         assert len(read) <= folders and (window[0] != 47.6 or len(read) < folders / 2)
+
+
+def test_scattered_points_add_no_folders(spark, sf001, tmp_path):
+    # made-up pickups all over the world, each in a place of its own
+    row = type_trips(spark, sf001).limit(1).drop("pickup_lat", "pickup_lon")
+    points = spark.range(1500).selectExpr("id % 50 * 3.0 - 75 AS pickup_lat", "id div 50 * 11.0 - 170 AS pickup_lon")
+    map_table.write_map_table(row.crossJoin(points), str(tmp_path))
+    assert 1 < len(list((tmp_path / "trips").glob("area=*"))) <= map_table.MIN_AREAS
+    assert spark.read.parquet(str(tmp_path / "trips")).count() == 1500

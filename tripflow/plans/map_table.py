@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.functions.geo import parent_token
 from tripflow.plans.trips import TYPED_TRIPS_SQL, type_trips, with_cells
 from tripflow.session import job_dir
 
-# Cells whose trips lie in a folder of their own (about 10 km wide), and those that order the trips in it.
-FOLDER_LEVEL, ORDER_LEVEL = 10, 16
+# Cells that order the trips (about 150 m wide), the least number of areas, and the trips an area holds beyond that number.
+ORDER_LEVEL = 16
+MIN_AREAS, TRIPS_PER_AREA = 64, 1_000_000
 # Latitudes and longitudes of the part of the city that the dispatch map opens with.
 WINDOW = (47.60, 47.65, -122.36, -122.30)
 
@@ -19,13 +19,16 @@ WINDOW = (47.60, 47.65, -122.36, -122.30)
 def write_map_table(trips: DataFrame, path: str) -> None:
     """Writes typed trips to ``path`` by pickup cell, and next to them the bounds of each folder's points.
 
-    Trips are dealt out by ranges of fine cells, so that a busy coarse cell is
-    written by several tasks, each with a part of its area. Trips without a valid
-    pickup point lie in a folder ``none``.
+    Neighbouring cells have neighbouring tokens. Each folder holds one range of
+    them with about as many trips as any other, so busy places have small areas,
+    remote places share one, and scattered points add no folders. Trips without
+    a valid pickup point come first.
     """
+    areas = max(MIN_AREAS, -(-trips.count() // TRIPS_PER_AREA))
     fine = with_cells(trips, "pickup_lat", "pickup_lon", {"fine": ORDER_LEVEL})
-    placed = fine.withColumn("area", F.coalesce(parent_token("fine", FOLDER_LEVEL), F.lit("none")))
-    ordered = placed.repartitionByRange("area", "fine", F.xxhash64("id")).sortWithinPartitions("area", "fine")
+    placed = fine.repartitionByRange(areas, "fine", F.xxhash64("id")).withColumn(
+        "area", F.spark_partition_id().cast("string"))
+    ordered = placed.sortWithinPartitions("area", "fine")
     ordered.drop("fine").write.mode("overwrite").partitionBy("area").parquet(f"{path}/trips")
     written = trips.sparkSession.read.schema(ordered.drop("fine").schema).parquet(f"{path}/trips")
     ends = [f(c).alias(f"{name}_{c}") for c in ("pickup_lat", "pickup_lon") for name, f in (("min", F.min), ("max", F.max))]
