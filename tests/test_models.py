@@ -211,3 +211,16 @@ def test_empty_fold_has_no_say(spark, sf0001):
     work = tempfile.mkdtemp(prefix="select-")
     best = models.select_best(spark, one_fold, grid, f"{work}/model", f"{work}/metrics")
     assert best.where("is_best").count() == 1
+
+
+def test_a_fit_prepares_its_rows_once(spark, sf0001):
+    rows = models.usable_rows(preparation.train_features(spark, sf0001))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        computed.add(1)
+        return value
+
+    seen = rows.withColumn("distance", F.udf(counted, "float")("distance"))
+    models.fit_model(seen, "forest", 3, 2)
+    assert computed.value == rows.count()
