@@ -224,3 +224,13 @@ def test_a_fit_prepares_its_rows_once(spark, sf0001):
     seen = rows.withColumn("distance", F.udf(counted, "float")("distance"))
     models.fit_model(seen, "forest", 3, 2)
     assert computed.value == rows.count()
+
+
+def test_tuning_indexes_each_fold_once(spark, sf0001, monkeypatch):
+    rows = models.usable_rows(preparation.train_features(spark, sf0001))
+    made, indexer = [], models.cell_indexer
+    monkeypatch.setattr(models, "cell_indexer", lambda: made.append(1) or indexer())
+    candidates = [{"candidate_id": i, "family": "tree", "max_depth": i} for i in (1, 2)]
+    errors = models.cross_validated_errors(rows, candidates)
+    assert [(e["candidate_id"], e["fold"]) for e in errors] == [(c, f) for c in (1, 2) for f in range(models.FOLDS)]
+    assert len(made) == models.FOLDS
