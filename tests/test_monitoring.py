@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches
-from tripflow.plans import fleet, models, monitoring, outcomes
+from tripflow.plans import fleet, forecasts, models, monitoring, outcomes, preparation
 from tripflow.session import job_dir
 
 
@@ -104,3 +106,38 @@ def test_drift_and_refit_agree_with_the_judged_requests(spark, sf001):
     assert row.promoted == (row.candidate_mae < row.current_mae)
     assert models.saved_model(spark, job_dir(spark, sf001, "model")) == in_use
     assert PipelineModel.load(models.saved_model(spark, job_dir(spark, sf001, "refresh_model/model")))
+
+
+def small_tables(folder, source: str) -> str:
+    """A copy of the tables of ``source`` that no job has run on, so no model is saved for them."""
+    for name in ("trip_records", "trip_requests", "trip_outcomes"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [monitoring.refresh_model, forecasts.prediction_ranges])
+def test_first_model_learns_from_the_features_of_the_job(spark, sf0001, tmp_path, monkeypatch, job):
+    phases, prepare = [], preparation.prepare_inputs
+
+    def noted(spark, tables, phase, *args, **options):
+        phases.append(phase)
+        return prepare(spark, tables, phase, *args, **options)
+
+    monkeypatch.setattr(preparation, "prepare_inputs", noted)
+    tables = small_tables(tmp_path, sf0001)
+    assert job(spark, tables).count() > 0
+    assert phases.count("train") == 1
+    assert models.saved_model(spark, job_dir(spark, tables, "model"))
+
+
+def test_requests_are_prepared_once_for_scoring(spark, sf0001, monkeypatch):
+    tagged, prepared = spark.sparkContext.accumulator(0), outcomes.prepared_inputs
+
+    def counted(cell):
+        tagged.add(1)
+        return cell
+
+    monkeypatch.setattr(outcomes, "prepared_inputs", lambda *a: prepared(*a).withColumn(
+        "pickup_cell_6", F.udf(counted, "string")("pickup_cell_6")))
+    scored = outcomes.scored_requests(spark, sf0001, models.load_or_train(spark, sf0001), "prepared_once/predictions")
+    assert tagged.value == scored.count()

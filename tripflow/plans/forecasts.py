@@ -106,9 +106,9 @@ def range_of(prediction: Column, ranges: list[tuple]) -> tuple[Column, Column]:
 
 def prediction_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted durations of all requests with the range of minutes that holds about 90% of such trips."""
-    model = load_or_train(spark, tables_dir)
-    features = usable_rows(extract_features(spark, tables_dir, TRAIN, scope="prediction_ranges"))
-    ranges = calibrated_ranges(score(model, features.where(split_part("id") == "test")))
+    features = extract_features(spark, tables_dir, TRAIN, scope="prediction_ranges")
+    model = load_or_train(spark, tables_dir, features)
+    ranges = calibrated_ranges(score(model, usable_rows(features).where(split_part("id") == "test")))
     scored = score(model, extract_features(spark, tables_dir, PREDICT, scope="prediction_ranges"))
     low, high = range_of(F.col("prediction"), ranges)
     return scored.withColumns({"low_min": low, "high_min": high})

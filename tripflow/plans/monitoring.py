@@ -177,12 +177,12 @@ def refreshed(features: DataFrame, labelled: DataFrame, current: PipelineModel,
 
 def refresh_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refit of the duration model with the outcomes recorded since; the model in use is left as it is."""
-    current = load_or_train(spark, tables_dir)
+    features = extract_features(spark, tables_dir, TRAIN, scope="refresh_model")
+    current = load_or_train(spark, tables_dir, features)
     predictions = scored_requests(spark, tables_dir, current, "refresh_model/predictions")
     judged = judged_requests(predictions, current_outcomes(spark, tables_dir, "refresh_model/outcomes"), RAW_INPUTS)
     labelled = write_parquet(judged.where(F.col("actual").isNotNull()).withColumnRenamed("actual", LABEL),
                              job_dir(spark, tables_dir, "refresh_model/labelled"))
-    features = extract_features(spark, tables_dir, TRAIN, scope="refresh_model")
     return refreshed(features, labelled, current, job_dir(spark, tables_dir, "refresh_model/model"))
 
 

@@ -22,6 +22,7 @@ from tripflow.plans.preparation import PREDICT, features_of, prepared_inputs
 from tripflow.session import job_dir, use_utc
 from tripflow.sources.readers import read_table
 from tripflow.sources.keyed import KeyedTable
+from tripflow.sources.sinks import write_parquet
 
 # The order deciding which recording of an id is current, most significant first.
 RECENCY_ORDER = ["recorded_at", "trip_duration", "dropoff_datetime"]
@@ -76,7 +77,9 @@ def scored_requests(spark: SparkSession, tables_dir: str, model: PipelineModel,
     ordered = requests.withColumn("precedence", precedence(requests))
     inputs = prepared_inputs(ordered, None, PREDICT, ("precedence",))
     dated = inputs.withColumn("pickup_date", F.to_date("pickup_datetime"))
-    features = features_of(dated, ("pickup_date", "precedence"))
+    # the features read their rows twice, to count the demand and to attach it
+    stored = write_parquet(dated, job_dir(spark, tables_dir, f"{folder}_inputs"))
+    features = features_of(stored, ("pickup_date", "precedence"))
     return predict_durations_of(model, features, job_dir(spark, tables_dir, folder))
 
 
