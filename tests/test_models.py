@@ -234,3 +234,32 @@ def test_tuning_indexes_each_fold_once(spark, sf0001, monkeypatch):
     errors = models.cross_validated_errors(rows, candidates)
     assert [(e["candidate_id"], e["fold"]) for e in errors] == [(c, f) for c in (1, 2) for f in range(models.FOLDS)]
     assert len(made) == models.FOLDS
+
+
+def test_tuning_runs_only_as_many_fits_at_once_as_memory_holds(spark, sf0001, monkeypatch):
+    assert models.fits_side_by_side(spark, 1000) == models.TUNING_PARALLELISM
+    assert models.fits_side_by_side(spark, 10**12) == 1
+    rows = models.usable_rows(preparation.train_features(spark, sf0001))
+    candidates = [{"candidate_id": i, "family": "tree", "max_depth": i} for i in (1, 2, 3)]
+    side_by_side = models.cross_validated_errors(rows, candidates)
+    running, peak, regressor = [], [], models.regressor
+
+    def watched(*args):
+        made = regressor(*args)
+        fit = made.fit
+
+        def counted_fit(vectors):
+            running.append(1)
+            peak.append(len(running))
+            try:
+                return fit(vectors)
+            finally:
+                running.pop()
+
+        made.fit = counted_fit
+        return made
+
+    monkeypatch.setattr(models, "regressor", watched)
+    monkeypatch.setattr(models, "FIT_ROW_BYTES", 1 << 40)  # no two copies fit
+    assert models.cross_validated_errors(rows, candidates) == side_by_side
+    assert len(peak) == len(candidates) * models.FOLDS and max(peak) == 1
